@@ -1,0 +1,218 @@
+"""Per-group segmentation of entity seasons: scaled features, k sweep, k-means and PCA.
+
+Each (competition, season) is clustered on its own.  A group holds the
+regular players of one league season, so its rows and its n × n distance
+matrix are bounded by a squad list, not by the table: the group's rows are
+gathered by a grouped Arrow function (``applyInPandas``) and fitted with
+NumPy there, while Spark shuffles and runs the groups in parallel.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
+
+from tallyframe.session import ship_package
+
+GROUP = ("competition_id", "season")
+
+
+def feature_matrix(keys: Sequence[Sequence[str]], values: Sequence[Sequence[float | None]]) -> tuple[list[str], np.ndarray]:
+    """Rows of (key, value) lists to a dense matrix over keys that are non-null somewhere."""
+    names = sorted({k for ks, vs in zip(keys, values) for k, v in zip(ks, vs) if v is not None and not np.isnan(v)})
+    index = {k: j for j, k in enumerate(names)}
+    x = np.full((len(keys), len(names)), np.nan)
+    for i, (ks, vs) in enumerate(zip(keys, values)):
+        for k, v in zip(ks, vs):
+            j = index.get(k)
+            if j is not None and v is not None:
+                x[i, j] = v
+    return names, x
+
+
+def scale(x: np.ndarray) -> np.ndarray:
+    """Mean-impute, then z-score with the population deviation (0 for constant columns)."""
+    if x.size == 0:
+        return x
+    means = np.nanmean(x, axis=0)
+    filled = np.where(np.isnan(x), means[None, :], x)
+    mu = filled.mean(axis=0)
+    sd = filled.std(axis=0)
+    safe = np.where(sd > 0, sd, 1.0)
+    return np.where(sd[None, :] > 0, (filled - mu[None, :]) / safe[None, :], 0.0)
+
+
+def kmeans(x: np.ndarray, k: int, seed: int = 42, max_iter: int = 300) -> np.ndarray:
+    """Lloyd's algorithm from a seeded k-means++ start, run to a fixed point."""
+    rng = np.random.default_rng(seed)
+    n = x.shape[0]
+    centres = [x[rng.integers(n)]]
+    for _ in range(1, k):
+        d2 = np.min(((x[:, None, :] - np.array(centres)[None]) ** 2).sum(-1), axis=1)
+        total = d2.sum()
+        idx = int(rng.choice(n, p=d2 / total)) if total > 0 else int(rng.integers(n))
+        centres.append(x[idx])
+    c = np.array(centres, dtype=np.float64)
+    labels = np.full(n, -1)
+    for _ in range(max_iter):
+        d2 = ((x[:, None, :] - c[None]) ** 2).sum(-1)
+        new = d2.argmin(axis=1)
+        for j in range(k):
+            if not np.any(new == j):
+                far = int(d2[np.arange(n), new].argmax())
+                new[far] = j
+        if np.array_equal(new, labels):
+            break
+        labels = new
+        c = np.array([x[labels == j].mean(axis=0) for j in range(k)])
+    return labels
+
+
+def silhouette_mean(dist: np.ndarray, labels: np.ndarray) -> float:
+    """Mean silhouette with a precomputed Euclidean distance matrix; lone members score 0."""
+    clusters = np.unique(labels)
+    onehot = (labels[:, None] == clusters[None, :]).astype(np.float64)
+    sums = dist @ onehot
+    counts = onehot.sum(axis=0)
+    own = np.searchsorted(clusters, labels)
+    n_own = counts[own]
+    a = np.where(n_own > 1, sums[np.arange(len(labels)), own] / np.maximum(n_own - 1, 1), 0.0)
+    means = sums / counts[None, :]
+    means[np.arange(len(labels)), own] = np.inf
+    b = means.min(axis=1)
+    denom = np.maximum(a, b)
+    s = np.where((n_own > 1) & (denom > 0) & np.isfinite(b), (b - a) / np.where(denom > 0, denom, 1.0), 0.0)
+    return float(s.mean())
+
+
+def principal_scores(z: np.ndarray, n: int = 2) -> np.ndarray:
+    """Scores on the top ``n`` components, each signed so its largest loading is positive."""
+    rows, cols = z.shape
+    out = np.zeros((rows, n))
+    if rows == 0 or cols == 0:
+        return out
+    cov = np.cov(z, rowvar=False, bias=True).reshape(cols, cols)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    for j in range(min(n, cols)):
+        v = vecs[:, order[j]]
+        if v[int(np.argmax(np.abs(v)))] < 0:
+            v = -v
+        out[:, j] = z @ v
+    return out
+
+
+def segment_group(ids: np.ndarray, x: np.ndarray, ks: Sequence[int], seed: int = 42) -> dict:
+    """Fit one group: the k sweep, the chosen labelling (numbered by smallest id) and PCA scores."""
+    z = scale(x)
+    n = len(ids)
+    usable = [k for k in ks if 2 <= k <= n - 1]
+    diff = z[:, None, :] - z[None, :, :]
+    dist = np.sqrt((diff**2).sum(-1)) if n else np.zeros((0, 0))
+    sweep = []
+    best = None
+    for k in usable:
+        labels = kmeans(z, k, seed)
+        means = np.array([z[labels == j].mean(axis=0) for j in range(k)])
+        wcss = float(((z - means[labels]) ** 2).sum())
+        sil = silhouette_mean(dist, labels)
+        sweep.append((k, wcss, sil))
+        if best is None or sil > best[1]:
+            best = (k, sil, labels)
+    if best is None:
+        k, labels = 1, np.zeros(n, dtype=int)
+    else:
+        k, labels = best[0], best[2]
+    order = sorted(set(labels.tolist()), key=lambda j: min(ids[labels == j]))
+    renum = {old: new for new, old in enumerate(order)}
+    labels = np.array([renum[j] for j in labels], dtype=int)
+    return {"k": k, "labels": labels, "pcs": principal_scores(z, 2), "sweep": sweep, "chosen": k}
+
+
+SEGMENT_SCHEMA = StructType(
+    [
+        StructField("competition_id", IntegerType()),
+        StructField("season", StringType()),
+        StructField("player_id", StringType()),
+        StructField("k", IntegerType()),
+        StructField("cluster", IntegerType()),
+        StructField("pc1", DoubleType()),
+        StructField("pc2", DoubleType()),
+    ]
+)
+
+SWEEP_SCHEMA = StructType(
+    [
+        StructField("competition_id", IntegerType()),
+        StructField("season", StringType()),
+        StructField("k", IntegerType()),
+        StructField("wcss", DoubleType()),
+        StructField("silhouette", DoubleType()),
+        StructField("chosen", BooleanType()),
+    ]
+)
+
+
+def _fit(pdf: pd.DataFrame, ks: Sequence[int]) -> tuple[pd.DataFrame, dict]:
+    pdf = pdf.sort_values("player_id").reset_index(drop=True)
+    _, x = feature_matrix(pdf["_keys"].tolist(), pdf["_values"].tolist())
+    ids = pdf["player_id"].to_numpy()
+    return pdf, segment_group(ids, x, ks)
+
+
+def _segments_of(pdf: pd.DataFrame, ks: Sequence[int]) -> pd.DataFrame:
+    pdf, fit = _fit(pdf, ks)
+    return pd.DataFrame(
+        {
+            "competition_id": pdf["competition_id"].astype("int32"),
+            "season": pdf["season"],
+            "player_id": pdf["player_id"],
+            "k": np.full(len(pdf), fit["k"], dtype="int32"),
+            "cluster": fit["labels"].astype("int32"),
+            "pc1": fit["pcs"][:, 0],
+            "pc2": fit["pcs"][:, 1],
+        }
+    )
+
+
+def _sweep_of(pdf: pd.DataFrame, ks: Sequence[int]) -> pd.DataFrame:
+    pdf, fit = _fit(pdf, ks)
+    rows = fit["sweep"]
+    return pd.DataFrame(
+        {
+            "competition_id": np.full(len(rows), pdf["competition_id"].iloc[0], dtype="int32"),
+            "season": [pdf["season"].iloc[0]] * len(rows),
+            "k": np.array([r[0] for r in rows], dtype="int32"),
+            "wcss": [r[1] for r in rows],
+            "silhouette": [r[2] for r in rows],
+            "chosen": [r[0] == fit["chosen"] for r in rows],
+        }
+    )
+
+
+def _inputs(season: DataFrame) -> DataFrame:
+    return season.select(
+        *GROUP,
+        "player_id",
+        F.map_keys("stats").alias("_keys"),
+        F.map_values("stats").alias("_values"),
+    )
+
+
+def segment_players(season: DataFrame, ks: Sequence[int] = range(2, 11)) -> DataFrame:
+    """Cluster label, chosen k and two PCA scores for every row, per (competition, season)."""
+    ship_package(season.sparkSession)
+    ks = list(ks)
+    return _inputs(season).groupBy(*GROUP).applyInPandas(lambda pdf: _segments_of(pdf, ks), SEGMENT_SCHEMA)
+
+
+def segment_sweep(season: DataFrame, ks: Sequence[int] = range(2, 11)) -> DataFrame:
+    """Side output: within-cluster sum of squares and silhouette of every k per group."""
+    ship_package(season.sparkSession)
+    ks = list(ks)
+    return _inputs(season).groupBy(*GROUP).applyInPandas(lambda pdf: _sweep_of(pdf, ks), SWEEP_SCHEMA)

@@ -100,3 +100,43 @@ def write_csv(spark: SparkSession, root: str, path: str | None = None, null_toke
     target = path or f"{checkpoint_dir(spark)}/player-values-csv-{uuid.uuid4().hex}"
     csv.write_csv(read_table(spark, root, "player_values"), target, null_token=null_token, bom=bom)
     return csv.read_csv(spark, target, null_tokens=(null_token,))
+
+
+def segment_players(spark: SparkSession, root: str) -> DataFrame:
+    """Regular players of each competition season clustered on scaled statistics, with a 2-D map."""
+    from tallyframe.operators import segments
+
+    return segments.segment_players(season_table(spark, root))
+
+
+def segment_players_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Segments with their side outputs: profiles, the k sweep, first members and top scorers.
+
+    Profiles use unscaled, unimputed values; the top scorer of a cluster is
+    its highest summed goals ('stats:Gls'), missing last, ties by id.
+    """
+    from tallyframe.operators import segments
+    from tallyframe.operators.ordering import top_k
+
+    table = season_table(spark, root).persist()
+    seg = segments.segment_players(table).persist()
+    group = ["competition_id", "season"]
+    joined = table.join(seg, [*group, "player_id"])
+    entries = joined.select(*group, "cluster", F.explode("stats").alias("statistic", "value"))
+    profile = entries.groupBy(*group, "cluster", "statistic").agg(F.avg("value").alias("mean"))
+    sizes = seg.groupBy(*group, "cluster").agg(F.count(F.lit(1)).alias("size"))
+    heads = top_k(seg.select(*group, "cluster", "player_id"), [*group, "cluster"], [F.col("player_id")], 3)
+    tops = top_k(
+        joined.select(*group, "cluster", "player_id", "player", F.col("stats")["stats:Gls"].alias("goals")),
+        [*group, "cluster"],
+        [F.col("goals").desc_nulls_last(), F.col("player_id")],
+        1,
+    )
+    return {
+        "segments": seg,
+        "sizes": sizes,
+        "profile": profile,
+        "sweep": segments.segment_sweep(table),
+        "first_members": heads,
+        "top_scorers": tops,
+    }
