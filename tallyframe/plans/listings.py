@@ -20,6 +20,7 @@ from tallyframe.functions.text import normalize_name as normalize_name_col
 from tallyframe.operators import features
 from tallyframe.operators.lines import distinct_lines
 from tallyframe.operators.ordering import first_row, ordinal_within
+from tallyframe.plans import sqlparts as Q
 from tallyframe.session import ship_package
 from tallyframe.sources.tables import read_table
 
@@ -99,3 +100,39 @@ def token_sort_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_listings(spark: SparkSession, root: str) -> DataFrame:
     return distinct_lines(_listings(spark, root))
+
+
+# --- the same results restated in DuckDB SQL, for tests ---------------------------------
+
+_DISTINCT = "(SELECT DISTINCT ON (listing_id) * FROM value_listings)"
+
+APPEND_BATCHES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY page_no, row_ord, listing_id) AS BIGINT) AS ord, listing_id, name, value
+FROM value_listings
+"""
+
+CONFORM_SCHEMA_SQL = (
+    "SELECT listing_id, name, value, CAST(NULL AS VARCHAR) AS nation, CAST(age AS INTEGER) AS age FROM value_listings"
+)
+
+KEEP_FIRST_SQL = f"""
+SELECT name_key, r.listing_id AS listing_id, r.value AS value FROM (
+  SELECT {Q.norm('name')} AS name_key,
+         arg_min({{'listing_id': listing_id, 'value': value}}, (page_no, row_ord, listing_id)) AS r
+  FROM value_listings WHERE name IS NOT NULL GROUP BY 1)
+"""
+
+CLEAN_NAME_SQL = f"""
+SELECT listing_id, coalesce(regexp_replace({Q.trim('name')}, '[^\\p{{L}}\\p{{Nd}}_{Q.WS[1:-1]}]', '', 'g'), '') AS clean
+FROM {_DISTINCT}
+"""
+
+FIRST_TOKEN_SQL = f"""
+SELECT listing_id, CASE WHEN regexp_extract(name, '{Q.NON_WS}+', 0) = '' THEN name
+                        ELSE regexp_extract(name, '{Q.NON_WS}+', 0) END AS token
+FROM {_DISTINCT}
+"""
+
+NORMALIZE_NAME_SQL = f"SELECT listing_id, {Q.norm('name')} AS norm FROM {_DISTINCT}"
+
+PARSE_MONEY_SQL = f"SELECT listing_id, {Q.money('value')} AS value_num FROM {_DISTINCT}"

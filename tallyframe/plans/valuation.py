@@ -16,6 +16,7 @@ from tallyframe.functions.numbers import parse_decimal, parse_money
 from tallyframe.functions.text import country_code as country_code_col
 from tallyframe.functions.text import null_tokens, trim_ws
 from tallyframe.operators import audit, features, ranking, regression
+from tallyframe.plans import sqlparts as Q
 from tallyframe.sources.tables import read_table
 
 TEXT_COLUMNS = ("player", "nation", "team", "position", "age", "value")
@@ -176,3 +177,94 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The value forest's impurity importances, highest first."""
     return regression.feature_importance(fit_value_model(spark, root), ["age", "nation", "team", "position"])
 
+
+
+# --- the same results restated in DuckDB SQL, for tests ---------------------------------
+
+READ_PLAYER_VALUES_SQL = "SELECT row_no, " + ", ".join(
+    f"CASE WHEN {c} IN ('N/A', 'N/a', '') THEN NULL ELSE {c} END AS {c}" for c in TEXT_COLUMNS
+) + " FROM player_values"
+
+AGE_YEARS_SQL = f"SELECT row_no, {Q.age('age')} AS age_years FROM player_values"
+
+COERCE_NUMERIC_SQL = f"SELECT row_no, {Q.dec('age')} AS age_num, {Q.dec('value')} AS value_num FROM player_values"
+
+COUNTRY_CODE_SQL = (
+    "SELECT row_no, CASE WHEN nation IS NULL OR nation = 'N/A' OR regexp_replace(nation, '[^\\p{Lu}]', '', 'g') = '' "
+    "THEN NULL ELSE regexp_replace(nation, '[^\\p{Lu}]', '', 'g') END AS code FROM player_values"
+)
+
+VALUE_KIND_COUNTS_SQL = f"""
+WITH k AS (
+  SELECT CASE WHEN value IS NULL OR value = 'N/A' THEN 'missing'
+              WHEN regexp_full_match({Q.trim('value')}, '{Q.DECIMAL}') THEN 'numeric' ELSE 'text' END AS kind
+  FROM player_values)
+SELECT kinds.kind, CAST(count(k.kind) AS BIGINT) AS n
+FROM (VALUES ('missing'), ('numeric'), ('text')) kinds(kind) LEFT JOIN k ON k.kind = kinds.kind
+GROUP BY kinds.kind
+"""
+
+DROP_MISSING_SQL = f"""
+SELECT row_no, {Q.money('value')} AS value_num FROM player_values
+WHERE {Q.money('value')} IS NOT NULL AND player IS NOT NULL AND {Q.trim('player')} <> ''
+"""
+
+PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY row_no) AS INTEGER) AS rank, row_no, value
+FROM (SELECT row_no, value FROM player_values ORDER BY row_no LIMIT 10)
+"""
+
+LABEL_ENCODE_SQL = """
+WITH l AS (SELECT row_no, CASE WHEN position IS NULL OR position = 'N/A' THEN 'nan' ELSE position END AS lab FROM player_values),
+c AS (SELECT lab, CAST(row_number() OVER (ORDER BY lab) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT lab FROM l))
+SELECT row_no, code AS position_code FROM l JOIN c USING (lab)
+"""
+
+ONE_HOT_SQL = """
+WITH v AS (SELECT row_no, CASE WHEN position IS NULL OR position = 'N/A' THEN NULL ELSE position END AS p FROM player_values),
+c AS (SELECT p AS category FROM (SELECT DISTINCT p FROM v WHERE p IS NOT NULL) ORDER BY p OFFSET 1)
+SELECT row_no, category, coalesce(p = category, FALSE) AS flag FROM v, c
+"""
+
+IMPUTE_MEAN_SQL = f"""
+WITH a AS (SELECT row_no, {Q.age('age')} AS y FROM player_values)
+SELECT row_no, coalesce(CAST(y AS DOUBLE), (SELECT avg(y) FROM a)) AS age FROM a
+"""
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH a AS (SELECT row_no, {Q.money('value')} AS v FROM player_values)
+SELECT row_no, coalesce(v, (SELECT median(v) FROM a)) AS value FROM a
+"""
+
+BEST_PER_GROUP_SQL = f"""
+WITH a AS (SELECT team, row_no, player, {Q.money('value')} AS value_num FROM player_values)
+SELECT team, row_no, player, value_num FROM (
+  SELECT *, row_number() OVER (PARTITION BY team ORDER BY value_num DESC NULLS LAST, row_no) AS r FROM a)
+WHERE r = 1
+"""
+
+CATEGORY_COUNTS_SQL = """
+WITH c AS (SELECT team, position, count(*) AS n FROM player_values
+           WHERE position IS NOT NULL AND position <> 'N/A' GROUP BY team, position)
+SELECT team, position, CAST(n AS BIGINT) AS n,
+       CAST(row_number() OVER (PARTITION BY team ORDER BY n DESC, position) AS INTEGER) AS rank FROM c
+"""
+
+_AGE_RULE_PAIRS = f"""
+pairs AS (SELECT row_no, {Q.money('value')} AS actual, CAST({Q.age('age')} AS DOUBLE) * 1000000.0 AS predicted
+          FROM player_values WHERE {Q.money('value')} IS NOT NULL AND {Q.age('age')} IS NOT NULL)
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH {_AGE_RULE_PAIRS}
+SELECT CAST(count(*) AS BIGINT) AS n, avg((actual - predicted) ^ 2) AS mse,
+       CASE WHEN var_pop(actual) <> 0 THEN 1 - avg((actual - predicted) ^ 2) / var_pop(actual) END AS r2
+FROM pairs
+"""
+
+ACTUAL_VS_PREDICTED_SQL = f"""
+WITH {_AGE_RULE_PAIRS}
+SELECT row_no, actual / 1000000.0 AS actual_m, predicted / 1000000.0 AS predicted_m,
+       (SELECT min(actual) FROM pairs) / 1000000.0 AS lo, (SELECT max(actual) FROM pairs) / 1000000.0 AS hi
+FROM pairs
+"""
