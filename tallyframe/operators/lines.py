@@ -129,11 +129,11 @@ def number_headers(lines: DataFrame) -> DataFrame:
 def drop_repeated_headers(lines: DataFrame) -> DataFrame:
     """Per full distinct line: keep only the first column of each header name."""
     df = distinct_lines(lines.select("line_id", "headers", "cells").filter(is_full_row()))
-    keep = first_positions()
-    return df.select(
-        "line_id",
-        F.transform(keep, lambda i: F.get(F.col("headers"), i)).alias("headers"),
-        F.transform(keep, lambda i: F.get(F.col("cells"), i)).alias("cells"),
+    zipped = F.arrays_zip(F.col("headers").alias("h"), F.col("cells").alias("c"))
+    kept = F.filter(zipped, lambda z, i: F.array_position(F.col("headers"), z["h"]) == i + 1)
+    # The kept pairs are one column, so both arrays are cut from the same list.
+    return df.select("line_id", kept.alias("_kept")).select(
+        "line_id", F.col("_kept.h").alias("headers"), F.col("_kept.c").alias("cells")
     )
 
 

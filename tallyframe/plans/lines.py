@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import audit, lines, rollup
 from tallyframe.plans import football
+from tallyframe.plans import sqlparts as Q
 from tallyframe.sources.tables import read_table
 
 
@@ -119,3 +120,155 @@ def numeric_features(spark: SparkSession, root: str) -> DataFrame:
 def drop_empty_columns(spark: SparkSession, root: str) -> DataFrame:
     """Per source, which statistic columns hold any value."""
     return audit.drop_empty_columns(_lines(spark, root))
+
+
+# --- the same results restated in DuckDB SQL, for tests ---------------------------------
+
+_KEY = "competition_id, season, player_id"
+_ORD = "(row_ord, line_id)"
+
+LINK_IDS_SQL = f"""
+SELECT line_id, {Q.PLAYER_ID} AS player_id, {Q.trim(Q.cell('Player'))} AS player_text
+FROM {Q.lines()}
+"""
+
+DROP_HEADER_ROWS_SQL = f"""
+SELECT line_id FROM {Q.lines()}
+WHERE {Q.cell('Player')} IS NOT NULL AND {Q.trim(Q.cell('Player'))} NOT IN ('', 'Player')
+"""
+
+FILL_MISSING_SQL = f"SELECT line_id, coalesce({Q.whole(Q.cell('Min'))}, 0) AS minutes FROM {Q.data_lines()}"
+
+PARSE_GROUPED_NUMBER_SQL = f"""
+SELECT line_id, coalesce({Q.grouped(Q.cell('Min'))}, 0.0) AS minutes
+FROM {Q.lines(f"{Q.FULL} AND source = 'stats'")}
+"""
+
+SUM_FEATURES_SQL = f"SELECT line_id, {Q.whole(Q.cell('Gls'))} + {Q.whole(Q.cell('Ast'))} AS gls_ast FROM {Q.data_lines()}"
+
+ABOVE_THRESHOLD_SQL = f"""
+SELECT {_KEY}, CAST(sum(coalesce({Q.whole(Q.cell('Min'))}, 0)) AS BIGINT) AS minutes
+FROM {Q.data_lines()} GROUP BY ALL HAVING sum(coalesce({Q.whole(Q.cell('Min'))}, 0)) > 900
+"""
+
+CONSOLIDATE_SQL = f"""
+SELECT {_KEY},
+  coalesce(sum({Q.grouped(Q.cell('MP'))}), 0.0) AS matches,
+  coalesce(sum({Q.grouped(Q.cell('Min'))}), 0.0) AS minutes,
+  coalesce(sum({Q.grouped(Q.cell('Gls'))}), 0.0) AS goals,
+  coalesce(sum({Q.grouped(Q.cell('xG'))}), 0.0) AS xg,
+  avg({Q.grouped(Q.cell('Gls', 2))}) AS gls_per90,
+  avg({Q.grouped(Q.cell('xG', 2))}) AS xg_per90
+FROM {Q.data_lines()} GROUP BY ALL
+"""
+
+CONCAT_DISTINCT_SQL = f"""
+WITH d AS (SELECT *, {Q.cell('Squad')} AS squad FROM {Q.data_lines()}),
+f AS (SELECT {_KEY}, squad, min({_ORD}) AS first FROM d WHERE squad IS NOT NULL AND squad <> '' GROUP BY ALL),
+t AS (SELECT {_KEY}, string_agg(squad, ', ' ORDER BY first) AS teams FROM f GROUP BY ALL)
+SELECT k.competition_id, k.season, k.player_id, coalesce(t.teams, '') AS teams
+FROM (SELECT DISTINCT {_KEY} FROM d) k LEFT JOIN t USING (competition_id, season, player_id)
+"""
+
+
+def _first_non_missing(header: str) -> str:
+    v = Q.trim(Q.cell(header))
+    return f"arg_min({v}, CASE WHEN {v} IS NOT NULL AND {v} NOT IN ('', 'N/a') THEN {_ORD} END)"
+
+
+FIRST_NON_NULL_SQL = f"""
+SELECT {_KEY}, {_first_non_missing('Nation')} AS nation, {_first_non_missing('Pos')} AS position,
+       {_first_non_missing('Born')} AS born
+FROM {Q.data_lines()} GROUP BY ALL
+"""
+
+DUPLICATE_REPORT_SQL = f"""
+WITH l AS (SELECT competition_id, season, source, {Q.trim(Q.cell('Player'))} AS name, {Q.cell('Squad')} AS squad,
+                  {Q.cell('Pos')} AS position
+           FROM {Q.lines(Q.FULL)}
+           WHERE {Q.cell('Player')} IS NOT NULL AND {Q.trim(Q.cell('Player'))} NOT IN ('', 'Player')),
+r AS (SELECT competition_id, season, source, name FROM l GROUP BY ALL HAVING count(*) > 1)
+SELECT DISTINCT l.* FROM l JOIN r USING (competition_id, season, source, name)
+"""
+
+COVERAGE_REPORT_SQL = """
+WITH g AS (SELECT DISTINCT competition_id, season FROM stat_lines),
+s AS (SELECT unnest(['stats', 'keepers', 'shooting', 'passing', 'gca', 'defense', 'possession', 'misc']) AS source),
+present AS (SELECT DISTINCT competition_id, season, source FROM stat_lines),
+missing_tables AS (
+  SELECT g.competition_id, g.season, s.source, CAST(NULL AS VARCHAR) AS header FROM g, s
+  WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.competition_id = g.competition_id AND p.season = g.season
+                    AND p.source = s.source)),
+needed AS (
+  SELECT p.*, unnest(CASE WHEN p.source = 'stats' THEN ['Player', 'Squad', 'Matches', 'Min']
+                          ELSE ['Player', 'Squad', 'Matches'] END) AS header FROM present p),
+seen AS (SELECT DISTINCT competition_id, season, source, unnest(headers) AS header FROM stat_lines)
+SELECT * FROM missing_tables
+UNION ALL
+SELECT n.* FROM needed n
+WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.competition_id = n.competition_id AND x.season = n.season
+                  AND x.source = n.source AND x.header = n.header)
+"""
+
+
+def _source_rollup(name: str, source: str, header: str, k: int, how: str) -> str:
+    v = f"CASE WHEN source = '{source}' THEN {Q.grouped(Q.cell(header, k))} END"
+    if how == "sum":
+        return f"CASE WHEN bool_or(source = '{source}') THEN coalesce(sum({v}), 0.0) END AS {name}"
+    return f"avg({v}) AS {name}"
+
+
+JOIN_SOURCES_SQL = f"""
+SELECT {_KEY}, {', '.join(_source_rollup(*r) for r in football.SOURCE_ROLLUPS)}
+FROM {Q.data_lines(None)} GROUP BY ALL HAVING bool_or(source = 'stats')
+"""
+
+KEEP_KNOWN_SQL = f"""
+WITH l AS (SELECT line_id, competition_id, season, source, href, {Q.trim(Q.cell('Player'))} AS name
+           FROM {Q.lines(Q.FULL)}),
+k AS (SELECT DISTINCT competition_id, season, source, name FROM l WHERE {Q.LINKED} AND name IS NOT NULL)
+SELECT line_id, name FROM l JOIN k USING (competition_id, season, source, name)
+"""
+
+NUMBER_HEADERS_SQL = f"""
+SELECT line_id, list_transform(generate_series(1, len(headers)), lambda i:
+  CASE WHEN len(list_filter(headers[1:i], lambda y: y = headers[i])) > 1
+       THEN headers[i] || '_' || CAST(len(list_filter(headers[1:i], lambda y: y = headers[i])) AS VARCHAR)
+       ELSE headers[i] END) AS names
+FROM {Q.lines()}
+"""
+
+DROP_REPEATED_HEADERS_SQL = f"""
+WITH l AS (SELECT line_id, headers, cells,
+                  list_filter(generate_series(1, len(headers)), lambda i: list_position(headers, headers[i]) = i) AS keep
+           FROM {Q.lines(Q.FULL)})
+SELECT line_id, list_transform(keep, lambda i: headers[i]) AS headers, list_transform(keep, lambda i: cells[i]) AS cells
+FROM l
+"""
+
+ATTACH_BY_POSITION_SQL = f"""
+WITH l AS {Q.lines()},
+r AS (SELECT line_id, competition_id, season, source,
+             row_number() OVER (PARTITION BY competition_id, season, source ORDER BY row_ord, line_id) AS n
+      FROM l WHERE {Q.FULL} AND {Q.cell('Player')} IS NOT NULL AND {Q.trim(Q.cell('Player'))} NOT IN ('', 'Player')),
+i AS (SELECT competition_id, season, source, {Q.PLAYER_ID} AS player_id,
+             row_number() OVER (PARTITION BY competition_id, season, source ORDER BY row_ord, line_id) AS n
+      FROM l WHERE {Q.PLAYER_ID} IS NOT NULL),
+ok AS (SELECT competition_id, season, source FROM
+         (SELECT competition_id, season, source, count(*) AS c FROM r GROUP BY ALL) a
+         JOIN (SELECT competition_id, season, source, count(*) AS c FROM i GROUP BY ALL) b
+         USING (competition_id, season, source) WHERE a.c = b.c)
+SELECT r.line_id, i.player_id FROM r JOIN ok USING (competition_id, season, source)
+JOIN i USING (competition_id, season, source, n)
+"""
+
+PROJECT_FIELDS_SQL = f"""
+WITH l AS (SELECT *,
+             CASE WHEN list_contains(headers, 'Player') THEN {Q.cell('Player')}
+                  ELSE cells[list_position(list_transform(headers, lambda h: contains(h, 'Player')), TRUE)] END AS k,
+             list_contains(headers, 'Player') OR list_bool_or(list_transform(headers, lambda h: contains(h, 'Player'))) AS has_key
+           FROM {Q.lines(f"{Q.FULL} AND source = 'stats'")}),
+ok AS (SELECT competition_id, season, source FROM l GROUP BY ALL HAVING bool_or(has_key))
+SELECT line_id, k AS player, {', '.join(f"{Q.cell(h, n)} AS {name}" for name, h, n in football.GENERAL_FIELDS if h != 'Player')}
+FROM l JOIN ok USING (competition_id, season, source)
+"""
