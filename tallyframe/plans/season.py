@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import audit, ranking, rollup
 from tallyframe.plans import football
+from tallyframe.plans import sqlparts as Q
 from tallyframe.session import checkpoint_dir
 from tallyframe.sources import csv
 from tallyframe.sources.tables import read_table
@@ -140,3 +141,85 @@ def segment_players_report(spark: SparkSession, root: str) -> dict[str, DataFram
         "first_members": heads,
         "top_scorers": tops,
     }
+
+
+# --- the same results restated in DuckDB SQL, for tests ---------------------------------
+
+_IDENTITY = "('Rk', 'Player', 'Nation', 'Pos', 'Squad', 'Age', 'Born', 'Matches')"
+_NUMBERED = (
+    "CASE WHEN len(list_filter(headers[1:i], lambda y: y = headers[i])) > 1 "
+    "THEN headers[i] || '#' || CAST(len(list_filter(headers[1:i], lambda y: y = headers[i])) AS VARCHAR) "
+    "ELSE headers[i] END"
+)
+
+# The season table as CTEs: ``season`` (one row per player season above 90
+# minutes) and ``season_stats`` (its statistics in long form).
+SEASON_CTES = f"""
+d AS (SELECT *, {Q.PLAYER_ID} AS player_id
+      FROM {Q.lines(f"{Q.FULL} AND {Q.LINKED} AND list_contains(headers, 'Player')")}),
+e AS (SELECT competition_id, season, player_id, source, headers[i] AS h, {_NUMBERED} AS n, cells[i] AS c
+      FROM (SELECT *, unnest(generate_series(1, len(headers))) AS i FROM d)),
+season_stats_all AS (
+  SELECT competition_id, season, player_id, source || ':' || n AS statistic,
+         CASE WHEN bool_or(contains(h, '%') OR contains(h, '/') OR suffix(h, '90') OR h = 'Dist')
+              THEN avg({Q.grouped('c')}) ELSE coalesce(sum({Q.grouped('c')}), 0.0) END AS value
+  FROM e WHERE h NOT IN {_IDENTITY} AND {Q.trim('h')} <> ''
+  GROUP BY ALL),
+s AS (SELECT *, (row_ord, line_id) AS o, {Q.trim(Q.cell('Player'))} AS p, {Q.cell('Pos')} AS pos,
+             {Q.age(Q.cell('Age'))} AS a,
+             nullif(regexp_replace({Q.cell('Nation')}, '[^\\p{{Lu}}]', '', 'g'), '') AS nat,
+             {Q.cell('Squad')} AS squad, coalesce({Q.whole(Q.cell('Min'))}, 0) AS m
+      FROM d WHERE source = 'stats'),
+ident AS (SELECT competition_id, season, player_id,
+                 arg_min(p, CASE WHEN p IS NOT NULL THEN o END) AS player,
+                 arg_min(nat, CASE WHEN nat IS NOT NULL THEN o END) AS nation,
+                 arg_min(pos, CASE WHEN pos IS NOT NULL THEN o END) AS position,
+                 arg_min(a, CASE WHEN a IS NOT NULL THEN o END) AS age,
+                 CAST(sum(m) AS BIGINT) AS minutes
+          FROM s GROUP BY ALL),
+tf AS (SELECT competition_id, season, player_id, squad, min(o) AS first FROM s
+       WHERE squad IS NOT NULL AND squad <> '' GROUP BY ALL),
+teams AS (SELECT competition_id, season, player_id, string_agg(squad, ', ' ORDER BY first) AS teams FROM tf GROUP BY ALL),
+season AS (SELECT i.*, coalesce(t.teams, '') AS teams FROM ident i
+           LEFT JOIN teams t USING (competition_id, season, player_id) WHERE i.minutes > 90),
+season_stats AS (SELECT x.* FROM season_stats_all x JOIN season USING (competition_id, season, player_id))
+"""
+
+LEADERBOARD_SQL = f"""
+WITH {SEASON_CTES},
+v AS (SELECT x.*, season.player, season.teams FROM season_stats x JOIN season USING (competition_id, season, player_id)),
+top AS (SELECT *, 'top' AS side, row_number() OVER (PARTITION BY competition_id, season, statistic
+                                                   ORDER BY value DESC, player_id) AS rank FROM v WHERE value IS NOT NULL),
+bottom AS (SELECT *, 'bottom' AS side, row_number() OVER (PARTITION BY competition_id, season, statistic
+                                                          ORDER BY value ASC, player_id) AS rank FROM v WHERE value IS NOT NULL),
+empty AS (SELECT competition_id, season, statistic FROM v GROUP BY ALL HAVING count(value) = 0)
+SELECT competition_id, season, statistic, side, CAST(rank AS INTEGER) AS rank, player_id, player, teams, value
+FROM (SELECT * FROM top WHERE rank <= 3 UNION ALL SELECT * FROM bottom WHERE rank <= 3)
+UNION ALL
+SELECT competition_id, season, statistic, NULL, NULL, NULL, NULL, NULL, NULL FROM empty
+"""
+
+SORT_BY_FIRST_NAME_SQL = f"""
+WITH {SEASON_CTES},
+f AS (SELECT competition_id, season, player_id,
+             CASE WHEN player IS NULL OR regexp_extract(player, '{Q.NON_WS}+', 0) = '' THEN 'Unknown'
+                  ELSE regexp_extract(player, '{Q.NON_WS}+', 0) END AS first_name FROM season)
+SELECT *, row_number() OVER (PARTITION BY competition_id, season ORDER BY first_name, player_id) AS rank FROM f
+"""
+
+MISSING_AUDIT_SQL = f"""
+WITH {SEASON_CTES},
+c AS (SELECT statistic, count(value) AS present FROM season_stats GROUP BY statistic),
+n AS (SELECT count(*) AS rows FROM season)
+SELECT statistic, CAST(rows - present AS BIGINT) AS missing, 100.0 * (rows - present) / rows AS pct
+FROM c, n WHERE 100.0 * (rows - present) / rows > 50
+"""
+
+SEASON_TABLE_SQL = f"""
+WITH {SEASON_CTES},
+m AS (SELECT competition_id, season, player_id, map_from_entries(list((statistic, value))) AS stats
+      FROM season_stats GROUP BY ALL)
+SELECT s.competition_id, s.season, s.player_id, s.player, s.nation, s.position, s.age, s.teams, s.minutes,
+       coalesce(m.stats, MAP {{}}) AS stats
+FROM season s LEFT JOIN m USING (competition_id, season, player_id)
+"""
