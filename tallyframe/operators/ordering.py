@@ -49,7 +49,11 @@ def ordinal_within(
     if not group_cols:
         # One row per sorted partition: a bounded table, safe to broadcast.
         offsets = F.broadcast(offsets)
-    joined = tagged.join(offsets, [*group_cols, "_pid"])
+    t, o = tagged.alias("_t"), offsets.alias("_o")
+    cond = F.col("_t._pid") == F.col("_o._pid")
+    for g in group_cols:
+        cond = cond & F.col(f"_t.{g}").eqNullSafe(F.col(f"_o.{g}"))
+    joined = t.join(o, cond).select("_t.*", F.col("_o._first").alias("_first"), F.col("_o._offset").alias("_offset"))
     return joined.withColumn(name, F.col("_mid") - F.col("_first") + F.col("_offset") + 1).drop(
         "_pid", "_mid", "_first", "_offset"
     )
