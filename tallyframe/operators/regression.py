@@ -62,6 +62,7 @@ def fit_forest(
     max_depth: int = 15,
     min_leaf: int = 3,
     max_bins: int = 256,
+    max_memory_mb: int = 2048,
 ) -> ForestFit:
     """Fit a regression forest on the training rows and predict the test rows.
 
@@ -93,6 +94,9 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxBins=max_bins,
         seed=seed,
+        # A larger node-statistics budget grows more nodes per pass over the data.
+        maxMemoryInMB=max_memory_mb,
+        cacheNodeIds=True,
     )
     model = forest.fit(assembled.filter(~F.col("is_test")))
     preds = model.transform(assembled.filter(F.col("is_test"))).select(key, F.col(label).alias("actual"), "predicted")
