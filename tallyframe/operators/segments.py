@@ -186,13 +186,13 @@ def _sweep_of(pdf: pd.DataFrame, ks: Sequence[int]) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "competition_id": np.full(len(rows), pdf["competition_id"].iloc[0], dtype="int32"),
-            "season": [pdf["season"].iloc[0]] * len(rows),
+            "season": pd.Series([pdf["season"].iloc[0]] * len(rows), dtype="object"),
             "k": np.array([r[0] for r in rows], dtype="int32"),
-            "wcss": [r[1] for r in rows],
-            "silhouette": [r[2] for r in rows],
-            "chosen": [r[0] == fit["chosen"] for r in rows],
+            "wcss": np.array([r[1] for r in rows], dtype="float64"),
+            "silhouette": np.array([r[2] for r in rows], dtype="float64"),
+            "chosen": np.array([r[0] == fit["chosen"] for r in rows], dtype=bool),
         }
-    )
+    ).astype({"season": "object"})
 
 
 def _inputs(season: DataFrame) -> DataFrame:

@@ -223,3 +223,10 @@ SELECT s.competition_id, s.season, s.player_id, s.player, s.nation, s.position,
        coalesce(m.stats, MAP {{}}) AS stats
 FROM season s LEFT JOIN m USING (competition_id, season, player_id)
 """
+
+
+def segment_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Per competition season and k: within-cluster sum of squares and mean silhouette, with the chosen k."""
+    from tallyframe.operators import segments
+
+    return segments.segment_sweep(season_table(spark, root))
