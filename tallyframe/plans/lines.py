@@ -272,3 +272,47 @@ ok AS (SELECT competition_id, season, source FROM l GROUP BY ALL HAVING bool_or(
 SELECT line_id, k AS player, {', '.join(f"{Q.cell(h, n)} AS {name}" for name, h, n in football.GENERAL_FIELDS if h != 'Player')}
 FROM l JOIN ok USING (competition_id, season, source)
 """
+
+_STAT_COLUMNS = f"""
+cols AS (
+  SELECT source, n AS feature, i - 1 AS pos, c AS cell FROM (
+    SELECT source, headers, unnest(generate_series(1, len(headers))) AS i,
+           cells FROM {Q.data_lines(None)})
+  CROSS JOIN LATERAL (SELECT headers[i] AS h, cells[i] AS c,
+    CASE WHEN len(list_filter(headers[1:i], lambda y: y = headers[i])) > 1
+         THEN headers[i] || '#' || CAST(len(list_filter(headers[1:i], lambda y: y = headers[i])) AS VARCHAR)
+         ELSE headers[i] END AS n)
+  WHERE h NOT IN ('Rk', 'Player', 'Nation', 'Pos', 'Squad', 'Age', 'Born', 'Matches') AND {Q.trim('h')} <> '')
+"""
+
+NUMERIC_FEATURES_SQL = f"""
+WITH {_STAT_COLUMNS},
+t AS (SELECT source, feature, pos, {Q.trim("replace(cell, ',', '')")} AS x, cell FROM cols),
+a AS (SELECT source, feature, min(pos) AS pos,
+             count(*) FILTER (WHERE cell IS NOT NULL AND x <> '' AND x <> 'N/a' AND regexp_full_match(x, '{Q.DECIMAL}')) AS good,
+             count(*) FILTER (WHERE cell IS NOT NULL AND x <> '' AND x <> 'N/a' AND NOT regexp_full_match(x, '{Q.DECIMAL}')) AS bad
+      FROM t GROUP BY ALL)
+SELECT source, feature, CAST(row_number() OVER (PARTITION BY source ORDER BY pos, feature) - 1 AS INTEGER) AS feature_ord
+FROM a WHERE good > 0 AND bad = 0
+"""
+
+DROP_EMPTY_COLUMNS_SQL = f"""
+WITH {_STAT_COLUMNS}
+SELECT source, feature, bool_or({Q.grouped('cell')} IS NOT NULL) AS kept FROM cols GROUP BY ALL
+"""
+
+MERGE_FIRST_SOURCE_SQL = f"""
+WITH l AS (SELECT competition_id, season, source,
+                  coalesce(regexp_replace({Q.trim(Q.cell('Player'))}, '[^\\p{{L}}\\p{{Nd}}_{Q.WS[1:-1]}]', '', 'g'), '') AS name,
+                  (row_ord, line_id) AS o, {Q.grouped(Q.cell('Int'))} AS v
+           FROM {Q.lines(f"{Q.FULL} AND source IN ('stats', 'defense', 'misc')")} WHERE {Q.cell('Player')} IS NOT NULL),
+f AS (SELECT competition_id, season, source, name, arg_min({{'v': v}}, o).v AS v FROM l GROUP BY ALL),
+w AS (SELECT competition_id, season, name,
+             max(v) FILTER (WHERE source = 'defense') AS d, max(v) FILTER (WHERE source = 'misc') AS m
+      FROM f GROUP BY ALL HAVING bool_or(source = 'stats')),
+c AS (SELECT competition_id, season, bool_or(d IS NOT NULL) AS okd, bool_or(m IS NOT NULL) AS okm FROM w GROUP BY ALL)
+SELECT competition_id, season, name,
+       CASE WHEN okd THEN d WHEN okm THEN m END AS int_value,
+       CASE WHEN okd THEN 'defense' WHEN okm THEN 'misc' END AS int_source
+FROM w JOIN c USING (competition_id, season)
+"""

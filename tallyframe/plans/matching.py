@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import matching, rollup
+from tallyframe.plans import sqlparts as Q
 from tallyframe.sources.tables import read_table
 
 
@@ -37,3 +38,13 @@ def attach_values(spark: SparkSession, root: str, limit: int = 900) -> DataFrame
     best = matching.fuzzy_best_match(left.select("_lid", "player"), "_lid", "player", right, "listing_id", "name", 90)
     out = left.join(best, "_lid", "left").join(right.select("listing_id", "value"), "listing_id", "left")
     return out.select("competition_id", "season", "player_id", "player", "minutes", "listing_id", "value", "score")
+
+
+# --- the same result restated in DuckDB SQL, for tests ----------------------------------
+
+LOOKUP_VALUE_SQL = f"""
+WITH r AS (SELECT {Q.norm('name')} AS k, arg_min({{'id': listing_id, 'v': value}}, listing_id) AS hit
+           FROM (SELECT DISTINCT ON (listing_id) * FROM value_listings) WHERE name IS NOT NULL GROUP BY 1)
+SELECT p.row_no, r.hit.id AS listing_id, r.hit.v AS listed_value
+FROM player_values p LEFT JOIN r ON r.k = {Q.norm('p.player')}
+"""
