@@ -19,13 +19,23 @@ WS = r"[\s\x{1c}-\x{1f}]"
 # One character that is not white space.
 NON_WS = r"[^\s\x{1c}-\x{1f}]"
 
+# The same white space as single characters, for trimming without a regex:
+# tab to carriage return, the four separators, space, next line, no-break
+# space, ogham space, the en quad to hair space range, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Missing-value sentinels written by the crawler and by spreadsheet tools.
 MISSING_TOKENS = ("N/A", "N/a", "")
 
 
 def trim_ws(c: Column) -> Column:
-    """Strip leading and trailing Unicode white space."""
-    return F.regexp_replace(c, rf"(?U)^{WS}+|{WS}+$", "")
+    """Strip leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def null_tokens(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:

@@ -73,8 +73,15 @@ def first_positions(headers: str = "headers") -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Count a re-delivered line once: copies share their ``line_id``."""
-    return lines.dropDuplicates(["line_id"])
+    """Count a re-delivered line once.
+
+    Copies share their ``line_id`` and are identical in every column, so a
+    distinct over the selected raw columns equals a de-duplication by id.
+    It plans as a hash aggregate with no aggregate buffer (array columns
+    would force a sort-based ``first``), and filters on any of its columns
+    are pushed below it into the scan.
+    """
+    return lines.distinct()
 
 
 def data_lines(
@@ -88,6 +95,7 @@ def data_lines(
     with one cell per header and a player link.
 
     Filters run before the de-duplication so that they reach the scan.
+    ``columns`` must be raw columns of the lines table.
     """
     df = lines.select(*columns)
     if source is not None:

@@ -257,7 +257,7 @@ def merge_first_source(lines: DataFrame, column: tuple[str, int], sources: Seque
     df = lines.select("line_id", *group, "source", "row_ord", "headers", "cells").filter(
         F.col("source").isin(*wanted) & is_full_row()
     )
-    df = df.dropDuplicates(["line_id"]).filter(cell("Player").isNotNull())
+    df = df.distinct().filter(cell("Player").isNotNull())
     df = df.select(*group, "source", clean_name(cell("Player")).alias("name"), line_order().alias("_ord"), number(cell(header, k)).alias("v"))
     firsts = df.groupBy(*group, "source", "name").agg(F.min_by("v", "_ord").alias("v"))
     wide = firsts.groupBy(*group, "name").agg(
