@@ -22,13 +22,13 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def with_column_stat(df: DataFrame, stat: Column, name: str) -> DataFrame:
-    """Attach a one-row statistic of the whole table to every row.
+    """Attach a statistic of the whole table to every row.
 
-    The statistic is a global aggregate (exactly one row), so broadcasting it
-    is bounded whatever the table size.
+    The statistic is a global aggregate used as a scalar subquery: it is
+    computed once and reaches every task as a single value, whatever the
+    table size.
     """
-    one = df.agg(stat.alias(name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one").drop("_one")
+    return df.withColumn(name, df.agg(stat.alias(name)).scalar())
 
 
 def impute_mean(df: DataFrame, column: str, out: str) -> DataFrame:
@@ -54,13 +54,13 @@ def standardize_arrays(df: DataFrame, vector: str, out: str) -> DataFrame:
     """Z-score each position of an array column with the population deviation.
 
     Position statistics come from one aggregate over the exploded arrays and
-    are gathered into two arrays (one entry per dimension), broadcast back;
-    a constant position gives 0.
+    are gathered into one array (one entry per dimension) that reaches the
+    rows as a scalar subquery; a constant position gives 0.
     """
     elems = df.select(F.posexplode(vector).alias("i", "x"))
     stats = elems.groupBy("i").agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
-    packed = stats.agg(F.array_sort(F.collect_list(F.struct("i", "m", "s"))).alias("_st")).withColumn("_one", F.lit(1))
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(packed), "_one").drop("_one")
+    packed = stats.agg(F.array_sort(F.collect_list(F.struct("i", "m", "s"))).alias("_st"))
+    joined = df.withColumn("_st", packed.scalar())
     z = F.transform(
         F.col(vector),
         lambda x, i: F.when(F.col("_st")[i]["s"] > 0, (x - F.col("_st")[i]["m"]) / F.col("_st")[i]["s"]).otherwise(
@@ -89,14 +89,13 @@ def one_hot(df: DataFrame, key: str, column: str, missing: Sequence[str] = ("N/A
 
     Categories are the distinct non-missing values in code-point order
     without the first.  The category list is gathered into one array, bounded
-    by the number of categories, and broadcast to the rows.
+    by the number of categories, and attached to the rows as a scalar subquery.
     """
     c = F.col(column)
     value = F.when(~(c.isNull() | c.isin(*missing)), c)
     cats = df.select(value.alias("_cat")).filter(F.col("_cat").isNotNull()).distinct()
-    packed = cats.agg(F.array_sort(F.collect_list("_cat")).alias("_cats")).withColumn("_one", F.lit(1))
-    rows = df.select(key, value.alias("_value")).withColumn("_one", F.lit(1))
-    joined = rows.join(F.broadcast(packed), "_one")
+    packed = cats.agg(F.array_sort(F.collect_list("_cat")).alias("_cats"))
+    joined = df.select(key, value.alias("_value")).withColumn("_cats", packed.scalar())
     kept = F.slice(F.col("_cats"), 2, F.greatest(F.size("_cats") - 1, F.lit(0)))
     out = joined.select(key, "_value", F.explode(kept).alias("category"))
     return out.select(key, "category", F.coalesce(F.col("_value") == F.col("category"), F.lit(False)).alias("flag"))

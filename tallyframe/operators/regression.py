@@ -31,13 +31,13 @@ def training_codes(train: DataFrame, rows: DataFrame, column: str, out: str) ->
     """Code ``column`` 0..n-1 by sorted text over training rows; unseen values get n.
 
     The category table has one row per training category; it is joined to
-    the rows and its size is attached as a one-row statistic.
+    the rows and its size is attached as a scalar subquery.
     """
     cats = train.select(F.col(column).alias("_v")).distinct()
     codes = cats.withColumn(out, (F.row_number().over(Window.orderBy("_v")) - 1).cast("int"))
-    n = cats.agg(F.count(F.lit(1)).cast("int").alias("_n_cats")).withColumn("_one", F.lit(1))
+    n = cats.agg(F.count(F.lit(1)).cast("int").alias("_n_cats"))
     joined = rows.join(codes, rows[column].eqNullSafe(codes["_v"]), "left").drop("_v")
-    joined = joined.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one").drop("_one")
+    joined = joined.withColumn("_n_cats", n.scalar())
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_n_cats"))).drop("_n_cats")
 
 
@@ -61,7 +61,7 @@ def fit_forest(
     num_trees: int = 100,
     max_depth: int = 15,
     min_leaf: int = 3,
-    max_bins: int = 256,
+    max_bins: int = 128,
     max_memory_mb: int = 2048,
 ) -> ForestFit:
     """Fit a regression forest on the training rows and predict the test rows.
@@ -74,9 +74,8 @@ def fit_forest(
     train = split.filter(~F.col("is_test"))
     rows = split
     for c in numeric:
-        median = train.agg(F.median(c).alias("_m")).withColumn("_one", F.lit(1))
-        rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(median), "_one").drop("_one")
-        rows = rows.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col("_m").cast("double"))).drop("_m")
+        median = train.agg(F.median(c).cast("double").alias("_m")).scalar()
+        rows = rows.withColumn(c, F.coalesce(F.col(c).cast("double"), median))
     features = list(numeric)
     for c in categorical:
         rows = training_codes(train, rows, c, f"{c}_code")
@@ -129,6 +128,6 @@ def actual_vs_predicted(pairs: DataFrame, key: str, actual: str = "actual", pred
     scaled = pairs.select(
         key, (F.col(actual) / F.lit(unit)).alias("actual_m"), (F.col(predicted) / F.lit(unit)).alias("predicted_m")
     )
-    rng = scaled.agg(F.min("actual_m").alias("lo"), F.max("actual_m").alias("hi")).withColumn("_one", F.lit(1))
-    return scaled.withColumn("_one", F.lit(1)).join(F.broadcast(rng), "_one").drop("_one")
+    rng = scaled.agg(F.struct(F.min("actual_m").alias("lo"), F.max("actual_m").alias("hi")).alias("_r")).scalar()
+    return scaled.withColumn("lo", rng["lo"]).withColumn("hi", rng["hi"])
 

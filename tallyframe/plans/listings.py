@@ -41,8 +41,12 @@ def _listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    """Listing records once per listing id (re-delivered copies are identical)."""
-    return _listings(spark, root).select("listing_id", *cols).dropDuplicates(["listing_id"])
+    """Listing records once per listing id.
+
+    Re-delivered copies are identical in every column, so a distinct over
+    the selected columns is a hash aggregate equal to de-duplication by id.
+    """
+    return _listings(spark, root).select("listing_id", *cols).distinct()
 
 
 def append_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyframe.sources.tables import read_table
 
 def _listings(spark: SparkSession, root: str) -> DataFrame:
     """Listing records once per listing id."""
-    return read_table(spark, root, "value_listings").select("listing_id", "name", "value").dropDuplicates(["listing_id"])
+    return read_table(spark, root, "value_listings").select("listing_id", "name", "value").distinct()
 
 
 def fuzzy_best_match(spark: SparkSession, root: str) -> DataFrame:
