@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.features import with_column_stat
 from tallyframe.operators.ordering import ordinal_within
+from tallyframe.session import checkpoint_dir
 
 
 def split_train_test(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -70,6 +71,7 @@ def fit_forest(
     features are coded from training rows only, so no statistic sees a test
     row.  Codes are used as ordered numbers, as the source model does.
     """
+    checkpoint_dir(df.sparkSession)
     split = split_train_test(df, key, seed=seed).persist()
     train = split.filter(~F.col("is_test"))
     rows = split
@@ -96,6 +98,8 @@ def fit_forest(
         # A larger node-statistics budget grows more nodes per pass over the data.
         maxMemoryInMB=max_memory_mb,
         cacheNodeIds=True,
+        # Deep trees keep node ids across many passes; checkpoint them every ten.
+        checkpointInterval=10,
     )
     model = forest.fit(assembled.filter(~F.col("is_test")))
     preds = model.transform(assembled.filter(F.col("is_test"))).select(key, F.col(label).alias("actual"), "predicted")

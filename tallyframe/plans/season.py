@@ -230,3 +230,9 @@ def segment_sweep(spark: SparkSession, root: str) -> DataFrame:
     from tallyframe.operators import segments
 
     return segments.segment_sweep(season_table(spark, root))
+
+
+def season_table_to_parquet(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the season table as Parquet partitioned by competition and season; returns it read back."""
+    rollup.write_season_table(season_table(spark, root), path)
+    return spark.read.parquet(path)

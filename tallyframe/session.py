@@ -68,6 +68,8 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _shipped or os.environ.get("TALLYFRAME_INSTALLED") == "1":
         return
+    # The archive is a driver-side build artifact: addPyFile uploads it, and
+    # workers read it from Spark's file server, never from this folder.
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
     out_dir = tempfile.mkdtemp(prefix="tallyframe-pkg-")
