@@ -63,15 +63,6 @@ def numbered_headers(headers: str | Column = "headers", sep: str = "_") -> Colum
     return F.transform(h, rename)
 
 
-def first_positions(headers: str = "headers") -> Column:
-    """0-based positions where each header name appears for the first time."""
-    h = F.col(headers)
-    return F.filter(
-        F.transform(h, lambda x, i: F.when(F.array_position(h, x) == i + 1, i)),
-        lambda p: p.isNotNull(),
-    )
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Count a re-delivered line once.
 

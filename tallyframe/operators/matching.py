@@ -118,7 +118,7 @@ def fuzzy_best_match(
 
 
 def brute_force_best_match(left: DataFrame, left_id: str, left_name: str, right: DataFrame, right_id: str, right_name: str, threshold: int = 90) -> DataFrame:
-    """Reference implementation scoring every pair; for tests on small inputs only."""
+    """Brute-force version scoring every pair; for tests on small inputs only."""
     ship_package(left.sparkSession)
     lk = left.select(left_id, token_sort_key(F.col(left_name)).alias("_lkey"))
     rk = right.filter(F.col(right_name).isNotNull()).select(F.col(right_id).alias("_rid"), token_sort_key(F.col(right_name)).alias("_rkey"))

@@ -18,7 +18,6 @@ from tallyframe.functions.text import clean_name, country_code, trim_ws
 from tallyframe.operators.lines import (
     ENTITY_KEY,
     IDENTITY_HEADERS,
-    PLAYER_LINK,
     cell,
     data_lines,
     is_full_row,
@@ -272,7 +271,3 @@ def merge_first_source(lines: DataFrame, column: tuple[str, int], sources: Seque
         pick_val = F.when(F.col(f"_ok{i}"), F.col(f"_v{i}")).otherwise(pick_val)
     out = wide.join(chosen, group)
     return out.select(*group, "name", pick_val.alias("int_value"), pick_src.alias("int_source"))
-
-
-def stat_link_filter() -> Column:
-    return F.col("href").rlike(PLAYER_LINK)

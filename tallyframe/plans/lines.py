@@ -10,7 +10,6 @@ stints up per player.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.operators import audit, lines, rollup
 from tallyframe.plans import football

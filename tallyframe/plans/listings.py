@@ -18,7 +18,6 @@ from tallyframe.functions.text import clean_name as clean_name_col
 from tallyframe.functions.text import first_token as first_token_col
 from tallyframe.functions.text import normalize_name as normalize_name_col
 from tallyframe.operators import features
-from tallyframe.operators.lines import distinct_lines
 from tallyframe.operators.ordering import first_row, ordinal_within
 from tallyframe.plans import sqlparts as Q
 from tallyframe.session import ship_package
@@ -102,10 +101,6 @@ def token_sort_ratio(spark: SparkSession, root: str) -> DataFrame:
     return df.select("listing_id", similarity.token_sort_ratio(F.col("name"), F.col("_b")).alias("score"))
 
 
-def distinct_listings(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_lines(_listings(spark, root))
-
-
 # --- the same results restated in DuckDB SQL, for tests ---------------------------------
 
 _DISTINCT = "(SELECT DISTINCT ON (listing_id) * FROM value_listings)"

@@ -55,8 +55,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, n
             c = F.when(~c.isin(*tokens[1:]), c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
-
-
-def as_text_table(df: DataFrame, null_token: str) -> DataFrame:
-    """Every column as text with missing values replaced by ``null_token``."""
-    return df.select(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_token)).alias(c) for c in df.columns])

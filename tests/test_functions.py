@@ -31,7 +31,9 @@ def test_age_years(spark):
 
 
 def test_grouped_number_with_default(spark):
-    fn = lambda c: numbers.parse_grouped_number(c, default=0.0)
+    def fn(c):
+        return numbers.parse_grouped_number(c, default=0.0)
+
     assert col_values(spark, ["1,234", "N/a", None, "Min", " 90 "], fn) == [1234.0, 0.0, 0.0, 0.0, 90.0]
 
 
@@ -46,7 +48,9 @@ def test_parse_money(spark):
 
 
 def test_first_token(spark):
-    fn = lambda c: text.first_token(c, "Unknown")
+    def fn(c):
+        return text.first_token(c, "Unknown")
+
     assert col_values(spark, ["Ana Li", "  ", None, " Bo X"], fn) == ["Ana", "Unknown", "Unknown", "Bo"]
     assert col_values(spark, ["Ana Li", "  ", None], text.first_token) == ["Ana", "  ", None]
 
