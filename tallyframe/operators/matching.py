@@ -117,20 +117,6 @@ def fuzzy_best_match(
     return out.select(left_id, F.col("_best._rid").alias(right_id), F.col("_best.score").alias("score"))
 
 
-def brute_force_best_match(left: DataFrame, left_id: str, left_name: str, right: DataFrame, right_id: str, right_name: str, threshold: int = 90) -> DataFrame:
-    """Brute-force version scoring every pair; for tests on small inputs only."""
-    ship_package(left.sparkSession)
-    lk = left.select(left_id, token_sort_key(F.col(left_name)).alias("_lkey"))
-    rk = right.filter(F.col(right_name).isNotNull()).select(F.col(right_id).alias("_rid"), token_sort_key(F.col(right_name)).alias("_rkey"))
-    pairs = lk.filter(F.col("_lkey").isNotNull()).join(rk, how="cross")
-    total = F.length("_lkey") + F.length("_rkey")
-    scored = pairs.withColumn("_lcs", key_lcs(F.col("_lkey"), F.col("_rkey"))).filter(total > 0)
-    scored = scored.filter(F.lit(200) * F.col("_lcs") >= F.lit(threshold) * total).withColumn("score", F.lit(200.0) * F.col("_lcs") / total)
-    best = scored.groupBy(left_id).agg(F.min_by(F.struct("_rid", "score"), F.struct(-F.col("score"), F.col("_rid"))).alias("_b"))
-    out = lk.join(best, left_id, "left")
-    return out.select(left_id, F.col("_b._rid").alias(right_id), F.col("_b.score").alias("score"))
-
-
 def lookup_value(left: DataFrame, left_id: str, left_name: str, right: DataFrame, right_id: str, right_name: str, value: str) -> DataFrame:
     """Attach the value of the lowest-id right row with an equal normalised name; unmatched rows stay."""
     rk = (

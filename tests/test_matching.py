@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from tallyframe.functions.similarity import key_lcs
+from tallyframe.functions.text import token_sort_key
 from tallyframe.operators import matching
 
 
@@ -36,13 +40,26 @@ def variants(base, seed):
     return out
 
 
+def brute_force_best_match(left: DataFrame, left_id: str, left_name: str, right: DataFrame, right_id: str, right_name: str, threshold: int = 90) -> DataFrame:
+    """Scores every pair of a small input; the blocked join must agree with it."""
+    lk = left.select(left_id, token_sort_key(F.col(left_name)).alias("_lkey"))
+    rk = right.filter(F.col(right_name).isNotNull()).select(F.col(right_id).alias("_rid"), token_sort_key(F.col(right_name)).alias("_rkey"))
+    pairs = lk.filter(F.col("_lkey").isNotNull()).join(rk, how="cross")
+    total = F.length("_lkey") + F.length("_rkey")
+    scored = pairs.withColumn("_lcs", key_lcs(F.col("_lkey"), F.col("_rkey"))).filter(total > 0)
+    scored = scored.filter(F.lit(200) * F.col("_lcs") >= F.lit(threshold) * total).withColumn("score", F.lit(200.0) * F.col("_lcs") / total)
+    best = scored.groupBy(left_id).agg(F.min_by(F.struct("_rid", "score"), F.struct(-F.col("score"), F.col("_rid"))).alias("_b"))
+    out = lk.join(best, left_id, "left")
+    return out.select(left_id, F.col("_b._rid").alias(right_id), F.col("_b.score").alias("score"))
+
+
 def test_blocked_join_equals_brute_force(spark):
     base = names(5, 300)
     left = spark.createDataFrame([(i, n) for i, n in enumerate(base)] + [(900, None), (901, ""), (902, "  ")], "row_no long, player string")
     right_names = variants(base, 6) + names(7, 100)
     right = spark.createDataFrame([(i, n) for i, n in enumerate(right_names)] + [(2000, None), (2001, "")], "listing_id long, name string")
     fast = matching.fuzzy_best_match(left, "row_no", "player", right, "listing_id", "name", 90)
-    slow = matching.brute_force_best_match(left, "row_no", "player", right, "listing_id", "name", 90)
+    slow = brute_force_best_match(left, "row_no", "player", right, "listing_id", "name", 90)
     a = sorted(map(tuple, fast.collect()), key=repr)
     b = sorted(map(tuple, slow.collect()), key=repr)
     assert a == b
