@@ -57,8 +57,10 @@ def numbered_headers(headers: str | Column = "headers", sep: str = "_") -> Colum
     h = F.col(headers) if isinstance(headers, str) else headers
 
     def rename(x: Column, i: Column) -> Column:
+        # Most headers are first occurrences; only repeats pay for the count.
+        first = F.array_position(h, x) == i + 1
         seen = F.size(F.filter(F.slice(h, 1, i + 1), lambda y: y == x))
-        return F.when(seen > 1, F.concat(x, F.lit(sep), seen.cast("string"))).otherwise(x)
+        return F.when(first, x).when(seen > 1, F.concat(x, F.lit(sep), seen.cast("string"))).otherwise(x)
 
     return F.transform(h, rename)
 

@@ -87,20 +87,15 @@ def ordered_distinct_join(df: DataFrame, key: Sequence[str], value: str, order:
     """Distinct non-empty values of ``value`` joined by ``sep`` in order of first appearance.
 
     Reduced to one row per (key, value) first, so the list gathered per key
-    is bounded by its number of distinct values.
+    is bounded by its number of distinct values.  Null and empty values are
+    dropped inside the aggregate, not by a row filter, so the input plan
+    stays identical to other branches that read the same lines and Spark
+    can share their exchange; a key with no usable value gets ''.
     """
-    firsts = (
-        df.filter(F.col(value).isNotNull() & (F.col(value) != ""))
-        .groupBy(*key, value)
-        .agg(F.min(order).alias("_first"))
-    )
-    joined = firsts.groupBy(*key).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct(F.col("_first"), F.col(value)))), lambda s: s[value]),
-            sep,
-        ).alias(out)
-    )
-    return joined
+    firsts = df.groupBy(*key, value).agg(F.min(order).alias("_first"))
+    usable = F.col(value).isNotNull() & (F.col(value) != "")
+    kept = F.collect_list(F.when(usable, F.struct(F.col("_first"), F.col(value))))
+    return firsts.groupBy(*key).agg(F.array_join(F.transform(F.array_sort(kept), lambda s: s[value]), sep).alias(out))
 
 
 def concat_distinct(lines: DataFrame) -> DataFrame:
@@ -111,17 +106,25 @@ def concat_distinct(lines: DataFrame) -> DataFrame:
     return keys.join(teams, KEY, "left").select(*KEY, F.coalesce("teams", F.lit("")).alias("teams"))
 
 
-def season_identity(stats_lines: DataFrame) -> DataFrame:
-    """Identity fields and minutes per entity season from general-source lines."""
+def season_identity(lines: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Identity fields and minutes per entity season.
+
+    Only lines where ``counted`` holds (all lines when it is None) give
+    values; the others still form groups, with null fields and null minutes.
+    """
+
+    def only(c: Column) -> Column:
+        return c if counted is None else F.when(counted, c)
+
     ordv = line_order()
-    df = stats_lines.select(
+    df = lines.select(
         *KEY,
         ordv.alias("_ord"),
-        player_cell().alias("player"),
-        cell("Pos").alias("position"),
-        age_years(cell("Age")).alias("age"),
-        country_code(cell("Nation")).alias("nation"),
-        parse_integer(cell("Min"), default=0).alias("minutes"),
+        only(player_cell()).alias("player"),
+        only(cell("Pos")).alias("position"),
+        only(age_years(cell("Age"))).alias("age"),
+        only(country_code(cell("Nation"))).alias("nation"),
+        only(parse_integer(cell("Min"), default=0)).alias("minutes"),
     )
     o = F.col("_ord")
     return df.groupBy(*KEY).agg(
@@ -138,20 +141,24 @@ def season_table(stat_lines: DataFrame, min_minutes: int = 90) -> DataFrame:
 
     Data lines count once per line id, need a player link and one cell per
     header, and come from tables that have a Player header.  Identity fields
-    are the first non-null values in table order; teams are the distinct
-    squads in order of first appearance; ``stats`` maps every statistic of
-    every source to its roll-up.
+    are the first non-null values of general-source lines in table order;
+    teams are their distinct squads in order of first appearance; ``stats``
+    maps every statistic of every source to its roll-up.
+
+    The three roll-ups read the same de-duplicated lines, and each picks its
+    lines with a condition inside its aggregates rather than a row filter.
+    Their input plans are therefore identical, and Spark runs the scan and
+    the de-duplication shuffle of the raw lines once for all three.  The
+    explicit non-null key filter is what the joins below would infer anyway;
+    stating it up front keeps the inferred filters from making the branches
+    differ.
     """
     lines = data_lines(stat_lines).filter(F.array_contains("headers", "Player"))
-    stats_lines = lines.filter(F.col("source") == "stats")
-    ident = season_identity(stats_lines).filter(F.col("minutes") > min_minutes)
-    teams = ordered_distinct_join(
-        stats_lines.withColumn("squad", cell("Squad")).withColumn("_ord", line_order()),
-        KEY,
-        "squad",
-        F.col("_ord"),
-        "teams",
-    )
+    lines = lines.filter(F.col("competition_id").isNotNull() & F.col("season").isNotNull() & F.col("player_id").isNotNull())
+    general = F.col("source") == "stats"
+    ident = season_identity(lines, general).filter(F.col("minutes") > min_minutes)
+    squads = lines.select(*KEY, F.when(general, cell("Squad")).alias("squad"), line_order().alias("_ord"))
+    teams = ordered_distinct_join(squads, KEY, "squad", F.col("_ord"), "teams")
     table = ident.join(teams, KEY, "left").join(season_stats(lines), KEY, "left")
     return table.select(
         F.col("competition_id").cast("int"),
