@@ -53,6 +53,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scanned input over the cluster's cores before CPU-heavy work.
+
+    A small file of few, heavy rows (stored pages, a table fed to a model
+    fit) is read as a single split, so everything after it would run in one
+    task.  When the input has fewer partitions than the default parallelism
+    it is hash-partitioned on ``keys`` (unique row keys, so no partition is
+    hot) into that many partitions.  A large input already read in enough
+    splits is returned as it is and pays no shuffle.
+
+    Call it on scans and narrow steps over them only: the partition count
+    is read from the plan, which must not contain a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 _shipped: set[str] = set()
 
 
