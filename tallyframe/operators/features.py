@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyframe.operators.ordering import ordinal_within
+
 
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Fixed columns in a fixed order: absent ones as typed nulls, extras dropped."""
@@ -73,14 +75,15 @@ def standardize_arrays(df: DataFrame, vector: str, out: str) -> DataFrame:
 def category_codes(df: DataFrame, column: str, out: str, missing_label: str = "nan", missing: Sequence[str] = ("N/A",)) -> DataFrame:
     """Code a text column 0..n-1 in code-point order; missing becomes ``missing_label``.
 
-    Codes come from a dense rank over the distinct values (one row per
-    category), joined back to the rows.
+    Codes are positions in a range sort of the distinct values (one row per
+    category), numbered without gathering the categories into one task, then
+    joined back to the rows.
     """
     c = F.col(column)
     label = F.when(c.isNull() | c.isin(*missing), F.lit(missing_label)).otherwise(c)
     labelled = df.withColumn("_label", label)
     cats = labelled.select("_label").distinct()
-    codes = cats.withColumn(out, (F.row_number().over(Window.orderBy("_label")) - 1).cast("int"))
+    codes = ordinal_within(cats, [], ["_label"], name="_pos").select("_label", (F.col("_pos") - 1).cast("int").alias(out))
     return labelled.join(codes, "_label").drop("_label")
 
 

@@ -35,7 +35,7 @@ def training_codes(train: DataFrame, rows: DataFrame, column: str, out: str) ->
     the rows and its size is attached as a scalar subquery.
     """
     cats = train.select(F.col(column).alias("_v")).distinct()
-    codes = cats.withColumn(out, (F.row_number().over(Window.orderBy("_v")) - 1).cast("int"))
+    codes = ordinal_within(cats, [], ["_v"], name="_pos").select("_v", (F.col("_pos") - 1).cast("int").alias(out))
     n = cats.agg(F.count(F.lit(1)).cast("int").alias("_n_cats"))
     joined = rows.join(codes, rows[column].eqNullSafe(codes["_v"]), "left").drop("_v")
     joined = joined.withColumn("_n_cats", n.scalar())
