@@ -1,8 +1,9 @@
 """Per-group segmentation of entity seasons: scaled features, k sweep, k-means and PCA.
 
 Each (competition, season) is clustered on its own.  A group holds the
-regular players of one league season, so its rows and its n × n distance
-matrix are bounded by a squad list, not by the table: the group's rows are
+regular players of one league season, so its rows are bounded by a squad
+list, not by the table, and silhouettes are summed over blocks of rows so
+memory stays linear in the group's size: the group's rows are
 gathered by a grouped Arrow function (``applyInPandas``) and fitted with
 NumPy there, while Spark shuffles and runs the groups in parallel.
 """
@@ -73,21 +74,44 @@ def kmeans(x: np.ndarray, k: int, seed: int = 42, max_iter: int = 300) -> np.nda
     return labels
 
 
-def silhouette_mean(dist: np.ndarray, labels: np.ndarray) -> float:
-    """Mean silhouette with a precomputed Euclidean distance matrix; lone members score 0."""
-    clusters = np.unique(labels)
-    onehot = (labels[:, None] == clusters[None, :]).astype(np.float64)
-    sums = dist @ onehot
-    counts = onehot.sum(axis=0)
-    own = np.searchsorted(clusters, labels)
-    n_own = counts[own]
-    a = np.where(n_own > 1, sums[np.arange(len(labels)), own] / np.maximum(n_own - 1, 1), 0.0)
-    means = sums / counts[None, :]
-    means[np.arange(len(labels)), own] = np.inf
-    b = means.min(axis=1)
-    denom = np.maximum(a, b)
-    s = np.where((n_own > 1) & (denom > 0) & np.isfinite(b), (b - a) / np.where(denom > 0, denom, 1.0), 0.0)
-    return float(s.mean())
+def silhouette_means(z: np.ndarray, labellings: Sequence[np.ndarray], block: int = 512) -> list[float]:
+    """Mean Euclidean silhouette of each labelling of ``z``; lone members score 0.
+
+    Distances are taken from the Gram identity one block of rows at a time,
+    and each block's per-cluster distance sums are added up for every
+    labelling, so memory is ``block × n`` rather than the full n × n matrix
+    (or n × n × d differences); the time is the exact method's n².
+    """
+    n = z.shape[0]
+    if n == 0:
+        return [0.0 for _ in labellings]
+    norms = (z**2).sum(axis=1)
+    prepared = []
+    for labels in labellings:
+        clusters = np.unique(labels)
+        onehot = (labels[:, None] == clusters[None, :]).astype(np.float64)
+        prepared.append((clusters, onehot, np.zeros((n, len(clusters)))))
+    for lo in range(0, n, block):
+        hi = min(n, lo + block)
+        d2 = norms[lo:hi, None] + norms[None, :] - 2.0 * (z[lo:hi] @ z.T)
+        dist = np.sqrt(np.maximum(d2, 0.0))
+        dist[np.arange(hi - lo), np.arange(lo, hi)] = 0.0
+        for _, onehot, sums in prepared:
+            sums[lo:hi] = dist @ onehot
+    out = []
+    rows = np.arange(n)
+    for labels, (clusters, onehot, sums) in zip(labellings, prepared):
+        counts = onehot.sum(axis=0)
+        own = np.searchsorted(clusters, labels)
+        n_own = counts[own]
+        a = np.where(n_own > 1, sums[rows, own] / np.maximum(n_own - 1, 1), 0.0)
+        means = sums / counts[None, :]
+        means[rows, own] = np.inf
+        b = means.min(axis=1)
+        denom = np.maximum(a, b)
+        score = np.where((n_own > 1) & (denom > 0) & np.isfinite(b), (b - a) / np.where(denom > 0, denom, 1.0), 0.0)
+        out.append(float(score.mean()))
+    return out
 
 
 def principal_scores(z: np.ndarray, n: int = 2) -> np.ndarray:
@@ -112,15 +136,13 @@ def segment_group(ids: np.ndarray, x: np.ndarray, ks: Sequence[int], seed: int =
     z = scale(x)
     n = len(ids)
     usable = [k for k in ks if 2 <= k <= n - 1]
-    diff = z[:, None, :] - z[None, :, :]
-    dist = np.sqrt((diff**2).sum(-1)) if n else np.zeros((0, 0))
+    fits = [kmeans(z, k, seed) for k in usable]
+    scores = silhouette_means(z, fits)
     sweep = []
     best = None
-    for k in usable:
-        labels = kmeans(z, k, seed)
+    for k, labels, sil in zip(usable, fits, scores):
         means = np.array([z[labels == j].mean(axis=0) for j in range(k)])
         wcss = float(((z - means[labels]) ** 2).sum())
-        sil = silhouette_mean(dist, labels)
         sweep.append((k, wcss, sil))
         if best is None or sil > best[1]:
             best = (k, sil, labels)
