@@ -39,17 +39,28 @@ def impute_mean(df: DataFrame, column: str, out: str) -> DataFrame:
     return with_mean.withColumn(out, F.coalesce(F.col(column).cast("double"), F.col("_mean"))).drop("_mean")
 
 
-def exact_median(column: str) -> Column:
-    """Aggregate: the exact median, the mean of the two middle values for even counts."""
-    return F.median(column)
-
-
-def impute_median(df: DataFrame, column: str, out: str) -> DataFrame:
-    """Fill nulls of ``column`` with its exact interpolated median."""
-    with_median = with_column_stat(df, exact_median(column), "_median")
-    return with_median.withColumn(out, F.coalesce(F.col(column).cast("double"), F.col("_median").cast("double"))).drop(
-        "_median"
-    )
+def exact_median(df: DataFrame, column: str, key: str) -> DataFrame:
+    """One row, ``_median``: the exact median of the non-null values of ``column``.
+
+    The middle value, or the mean of the two middle values for an even
+    count.  Values are numbered by a range sort on (value, ``key``), so the
+    work is spread over the cluster and even a value shared by a large part
+    of the rows is split across partitions; only the one or two middle rows
+    reach the final average.  ``key`` must be unique per row.  (Spark's
+    built-in exact median merges a map of every distinct value in one task.)
+    """
+    values = df.select(F.col(column).cast("double").alias("_v"), F.col(key)).filter(F.col("_v").isNotNull())
+    placed = ordinal_within(values, [], ["_v", key], name="_pos")
+    n = placed.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    lo, hi = F.floor((n + 1) / 2), F.floor(n / 2) + 1
+    middle = placed.filter((F.col("_pos") == lo) | (F.col("_pos") == hi))
+    return middle.agg(F.avg("_v").alias("_median"))
+
+
+def impute_median(df: DataFrame, column: str, out: str, key: str) -> DataFrame:
+    """Fill nulls of ``column`` with its exact interpolated median; ``key`` is a unique row key."""
+    median = exact_median(df, column, key).scalar()
+    return df.withColumn(out, F.coalesce(F.col(column).cast("double"), median))
 
 
 def standardize_arrays(df: DataFrame, vector: str, out: str) -> DataFrame:

@@ -86,7 +86,7 @@ def impute_mean(spark: SparkSession, root: str) -> DataFrame:
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """Parsed values with missing ones filled by the exact median."""
     df = _values(spark, root).select("row_no", parse_money(F.col("value")).alias("value_num"))
-    return features.impute_median(df, "value_num", "value").select("row_no", "value")
+    return features.impute_median(df, "value_num", "value", "row_no").select("row_no", "value")
 
 
 def best_per_group(spark: SparkSession, root: str) -> DataFrame:

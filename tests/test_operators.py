@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import random
 
 from pyspark.sql import Window
@@ -87,7 +89,7 @@ def test_ordinal_within_equals_row_number(spark):
 
 def test_impute_median_and_standardize(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0), (4, 10.0), (5, None)], "k int, v double")
-    out = dict(features.impute_median(df, "v", "f").select("k", "f").collect())
+    out = dict(features.impute_median(df, "v", "f", "k").select("k", "f").collect())
     assert out[5] == 2.5
     arr = spark.createDataFrame([(1, [1.0, 5.0]), (2, [2.0, 5.0]), (3, [3.0, 5.0])], "k int, a array<double>")
     z = dict(features.standardize_arrays(arr, "a", "z").select("k", "z").collect())
@@ -128,3 +130,16 @@ def test_forest_beats_the_mean_on_a_planted_signal(spark):
     assert r2 > 0.5
     imp = regression.feature_importance(fit, ["age", "nation", "team", "position"]).orderBy("rank").first()
     assert imp.feature == "age"
+
+
+def test_exact_median_matches_numpy_with_a_hot_value(spark):
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 7, 300, 301):
+        # A third of the values repeat one number; some rows are missing.
+        values = [7.0 if i % 3 == 0 else float(rng.integers(-50, 50)) for i in range(n)]
+        rows = [(i, v) for i, v in enumerate(values)] + [(n + 1, None), (n + 2, None)]
+        df = spark.createDataFrame(rows, "k long, v double").repartition(4)
+        got = features.exact_median(df, "v", "k").first()["_median"]
+        assert got == float(np.median(values))
+    empty = spark.createDataFrame([(1, None)], "k long, v double")
+    assert features.exact_median(empty, "v", "k").first()["_median"] is None
