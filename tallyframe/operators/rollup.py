@@ -174,6 +174,27 @@ def season_table(stat_lines: DataFrame, min_minutes: int = 90) -> DataFrame:
     )
 
 
+def season_players(stat_lines: DataFrame, min_minutes: int = 90) -> DataFrame:
+    """The season table's rows with identity fields and minutes only.
+
+    Rows and fields equal those of :func:`season_table`.  Only general-source
+    lines are read, and that filter reaches the scan, so jobs that need no
+    teams or statistics neither read nor shuffle the other sources.
+    """
+    lines = data_lines(stat_lines, source="stats").filter(F.array_contains("headers", "Player"))
+    ident = season_identity(lines).filter(F.col("minutes") > min_minutes)
+    return ident.select(
+        F.col("competition_id").cast("int"),
+        "season",
+        "player_id",
+        "player",
+        "nation",
+        "position",
+        F.col("age").cast("int"),
+        F.col("minutes").cast("long"),
+    )
+
+
 def write_season_table(season: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the season table as Parquet partitioned by competition and season.
 

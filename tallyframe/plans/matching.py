@@ -30,7 +30,7 @@ def lookup_value(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_values(spark: SparkSession, root: str, limit: int = 900) -> DataFrame:
     """Regular players (above ``limit`` minutes) with the value of their best-matching listing."""
-    season = rollup.season_table(read_table(spark, root, "stat_lines"), limit)
+    season = rollup.season_players(read_table(spark, root, "stat_lines"), limit)
     left = season.select("competition_id", "season", "player_id", "player", "minutes").withColumn(
         "_lid", F.concat_ws("\u0001", F.col("competition_id").cast("string"), "season", "player_id")
     )

@@ -62,7 +62,7 @@ def leaderboard_report(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_by_first_name(spark: SparkSession, root: str) -> DataFrame:
     """Players of each competition season ranked by first name, ties by id."""
-    return ranking.sort_by_first_name(season_table(spark, root))
+    return ranking.sort_by_first_name(rollup.season_players(read_table(spark, root, "stat_lines"), 90))
 
 
 def missing_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -143,3 +143,17 @@ def test_exact_median_matches_numpy_with_a_hot_value(spark):
         assert got == float(np.median(values))
     empty = spark.createDataFrame([(1, None)], "k long, v double")
     assert features.exact_median(empty, "v", "k").first()["_median"] is None
+
+
+def test_season_players_equal_the_season_table_identity(spark, data_root):
+    import os
+
+    from tallyframe.sources.tables import read_table
+
+    cols = ["competition_id", "season", "player_id", "player", "nation", "position", "age", "minutes"]
+    for folder in ("sf0.01", "odd"):
+        raw = read_table(spark, os.path.join(data_root, folder), "stat_lines")
+        want = rollup.season_table(raw, 90).select(*cols)
+        got = rollup.season_players(raw, 90)
+        assert got.columns == cols
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
