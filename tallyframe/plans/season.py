@@ -199,6 +199,27 @@ UNION ALL
 SELECT competition_id, season, statistic, NULL, NULL, NULL, NULL, NULL, NULL FROM empty
 """
 
+# Values are rounded half away from zero from their shortest decimal text (as
+# Spark's round does), hence the detour through VARCHAR and DECIMAL; values too
+# large for the DECIMAL have no fraction left and are rounded as they are.
+LEADERBOARD_REPORT_SQL = f"""
+WITH board AS ({LEADERBOARD_SQL}),
+blocks AS (SELECT competition_id, season, statistic, 'Statistic: ' || statistic AS title,
+                  count(*) FILTER (WHERE side = 'top') AS n_top
+           FROM board GROUP BY ALL)
+SELECT competition_id, season, statistic, 1 AS line_no, title AS line FROM blocks
+UNION ALL
+SELECT competition_id, season, statistic, 2, repeat('-', length(title) + 2) FROM blocks
+UNION ALL
+SELECT b.competition_id, b.season, b.statistic,
+       CAST(CASE WHEN b.side IS NULL THEN 3 WHEN b.side = 'top' THEN b.rank + 2 ELSE b.rank + 2 + k.n_top END AS INTEGER),
+       CASE WHEN b.side IS NULL THEN 'No data available'
+            ELSE b.player || ' (' || b.teams || '): '
+                 || format('{{:.2f}}', coalesce(CAST(round(TRY_CAST(CAST(b.value AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE),
+                                          round(b.value, 2))) END
+FROM board b JOIN blocks k USING (competition_id, season, statistic)
+"""
+
 SORT_BY_FIRST_NAME_SQL = f"""
 WITH {SEASON_CTES},
 f AS (SELECT competition_id, season, player_id,
