@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,25 +81,31 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Python UDFs and Arrow batch functions are pickled by reference to their
-    module, so workers need the package.  It is zipped on the driver and
-    distributed with ``addPyFile``; nothing is done when the workers can
-    already import it from their own environment.
+    module, so workers need the package.  It is zipped in memory, written
+    into a new folder under the shared checkpoint folder through Hadoop's
+    file system API, and distributed with ``addPyFile``; nothing is done
+    when the workers can already import it from their own environment.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _shipped or os.environ.get("TALLYFRAME_INSTALLED") == "1":
         return
-    # The archive is a driver-side build artifact: addPyFile uploads it, and
-    # workers read it from Spark's file server, never from this folder.
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    out_dir = tempfile.mkdtemp(prefix="tallyframe-pkg-")
-    archive = os.path.join(out_dir, "tallyframe.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
+    target = f"{checkpoint_dir(spark).rstrip('/')}/package-{uuid.uuid4().hex}/tallyframe.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(path.toString())
     _shipped.add(app)
