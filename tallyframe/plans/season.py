@@ -50,6 +50,11 @@ def season_table_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def season_players(spark: SparkSession, root: str) -> DataFrame:
+    """The season table's rows with identity fields and minutes only, from general-source lines."""
+    return rollup.season_players(read_table(spark, root, "stat_lines"), 90)
+
+
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Top three and bottom three players on every statistic of each competition season."""
     return ranking.leaderboard(season_table(spark, root), 3)
@@ -62,7 +67,7 @@ def leaderboard_report(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_by_first_name(spark: SparkSession, root: str) -> DataFrame:
     """Players of each competition season ranked by first name, ties by id."""
-    return ranking.sort_by_first_name(rollup.season_players(read_table(spark, root, "stat_lines"), 90))
+    return ranking.sort_by_first_name(season_players(spark, root))
 
 
 def missing_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +241,11 @@ SELECT statistic, CAST(rows - present AS BIGINT) AS missing, 100.0 * (rows - pre
 FROM c, n WHERE 100.0 * (rows - present) / rows > 50
 """
 
+SEASON_PLAYERS_SQL = f"""
+WITH {SEASON_CTES}
+SELECT competition_id, season, player_id, player, nation, position, age, minutes FROM season
+"""
+
 SEASON_TABLE_SQL = f"""
 WITH {SEASON_CTES},
 m AS (SELECT competition_id, season, player_id, map_from_entries(list((statistic, value))) AS stats
