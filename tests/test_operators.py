@@ -157,3 +157,64 @@ def test_season_players_equal_the_season_table_identity(spark, data_root):
         got = rollup.season_players(raw, 90)
         assert got.columns == cols
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def _attach_by_position_brute(rows):
+    """Plain Python: per table, the n-th named full row gets the n-th linked id."""
+    import re
+
+    seen, tables = set(), {}
+    for r in rows:
+        if r[0] in seen:
+            continue
+        seen.add(r[0])
+        tables.setdefault((r[1], r[2], r[3]), []).append(r)
+    out = set()
+    for lines_of in tables.values():
+        lines_of.sort(key=lambda r: (r[4], r[0]))
+        named = []
+        for r in lines_of:
+            headers, cells = r[6], r[7]
+            if len(headers) != len(cells) or "Player" not in headers:
+                continue
+            name = cells[headers.index("Player")]
+            name = name.strip() if name is not None else None
+            if name not in (None, "", "Player"):
+                named.append(r[0])
+        ids = []
+        for r in lines_of:
+            m = re.search(r"/players/(\w+)/", r[5] or "")
+            if m and m.group(1):
+                ids.append(m.group(1))
+        if len(named) == len(ids):
+            out.update(zip(named, ids))
+    return out
+
+
+def test_attach_by_position_matches_brute_force(spark):
+    h = ["Rk", "Player", "Squad"]
+    rows = [
+        # Table 1: a repeated header row, a short row and an unlinked named row.
+        (1, 9, "2023-2024", "stats", 0, "/players/aa11/Ann", h, ["1", "Ann", "X"]),
+        (2, 9, "2023-2024", "stats", 1, None, h, ["", "Player", "Squad"]),
+        (3, 9, "2023-2024", "stats", 2, "/players/bb22/Ben", h, ["2", " Ben ", "X"]),
+        (4, 9, "2023-2024", "stats", 3, "/players/cc33/Cy", h, ["3", "Cy"]),
+        (5, 9, "2023-2024", "stats", 4, None, h, ["4", "Dee", "Y"]),
+        (1, 9, "2023-2024", "stats", 0, "/players/aa11/Ann", h, ["1", "Ann", "X"]),
+        # Table 2: one more id than named rows, so it is rejected.
+        (6, 9, "2023-2024", "keepers", 0, "/players/aa11/Ann", h, ["1", "Ann", "X"]),
+        (7, 9, "2023-2024", "keepers", 1, "/players/ee55/Eve", h, ["2", "", "X"]),
+        # Table 3: ties on row_ord broken by line id.
+        (9, 2, "2022-2023", "stats", 0, "/players/ff66/Fay", h, ["1", "Fay", "Z"]),
+        (8, 2, "2022-2023", "stats", 0, "/players/gg77/Gus", h, ["2", "Gus", "Z"]),
+    ]
+    schema = (
+        "line_id long, competition_id int, season string, source string, row_ord int, "
+        "href string, headers array<string>, cells array<string>"
+    )
+    df = spark.createDataFrame(rows, schema).repartition(3)
+    from tallyframe.operators import audit
+
+    got = {tuple(r) for r in audit.attach_by_position(df).collect()}
+    assert got == _attach_by_position_brute(rows)
+    assert got == {(1, "aa11"), (3, "bb22"), (5, "cc33"), (8, "gg77"), (9, "ff66")}
