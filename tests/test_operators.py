@@ -218,3 +218,18 @@ def test_attach_by_position_matches_brute_force(spark):
     got = {tuple(r) for r in audit.attach_by_position(df).collect()}
     assert got == _attach_by_position_brute(rows)
     assert got == {(1, "aa11"), (3, "bb22"), (5, "cc33"), (8, "gg77"), (9, "ff66")}
+
+
+def test_spread_only_splits_narrow_inputs(spark, tmp_path):
+    from tallyframe.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    path = str(tmp_path / "pages")
+    spark.range(40).withColumnRenamed("id", "page_id").coalesce(1).write.parquet(path)
+    narrow = spark.read.parquet(path)
+    assert narrow.rdd.getNumPartitions() < cores
+    spread_out = spread(narrow, "page_id")
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert sorted(r.page_id for r in spread_out.collect()) == list(range(40))
+    wide = spark.range(0, 40, numPartitions=cores * 2)
+    assert spread(wide, "id") is wide
