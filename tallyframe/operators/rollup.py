@@ -99,11 +99,13 @@ def ordered_distinct_join(df: DataFrame, key: Sequence[str], value: str, order:
 
 
 def concat_distinct(lines: DataFrame) -> DataFrame:
-    """Each player's distinct teams in a competition season, in order of first appearance."""
+    """Each player's distinct teams in a competition season, in order of first appearance.
+
+    Every player season gets a row, with '' when no line names a squad; the
+    lines are read once.
+    """
     stats = data_lines(lines, source="stats").withColumn("squad", cell("Squad")).withColumn("_ord", line_order())
-    teams = ordered_distinct_join(stats, KEY, "squad", F.col("_ord"), "teams")
-    keys = stats.select(*KEY).distinct()
-    return keys.join(teams, KEY, "left").select(*KEY, F.coalesce("teams", F.lit("")).alias("teams"))
+    return ordered_distinct_join(stats, KEY, "squad", F.col("_ord"), "teams")
 
 
 def season_identity(lines: DataFrame, counted: Column | None = None) -> DataFrame:
