@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, neighbours, url_filter
+from tallyframe.llm import bpe, language_model, neighbours, quality, url_filter
 from tallyframe.llm.decontamination import mark_leaks
 from tallyframe.llm.licences import find_licences
 from tallyframe.llm.stored import shared_path
@@ -64,3 +64,22 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     marked = mark_leaks(documents, read_table(spark, root, "benchmark")).select("doc_id", "leaks")
     return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a quality model trained on them; those of at least one half are kept."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = quality.score(documents, quality.train(documents)).drop("text")
+    return scored.withColumn("keep", F.col("quality") >= 0.5)
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a language model trained on about six sevenths of them, chosen by document id."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    documents = documents.withColumn("held_out", held_out)
+    model = language_model.train(documents.where("NOT held_out"))
+    scored = language_model.score(documents, model)
+    return scored.withColumn("train_tokens", F.lit(model.train_tokens).cast("long")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
