@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import bpe, language_model, neighbours, quality, url_filter
 from tallyframe.llm.decontamination import mark_leaks
+from tallyframe.llm.jaccard_join import similar_groups
 from tallyframe.llm.licences import find_licences
 from tallyframe.llm.stored import shared_path
 from tallyframe.llm.training_order import write_training_order
@@ -83,3 +86,13 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("train_tokens", F.lit(model.train_tokens).cast("long")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of all documents linked by a Jaccard similarity of at least 0.9 over three-word shingles."""
+    grouped = similar_groups(read_table(spark, root, "documents"), size=3, least=Fraction(9, 10))
+    smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    several = smallest.where("n > 1").select("component", "least")
+    return grouped.join(several, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+    )
