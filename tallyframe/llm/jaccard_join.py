@@ -37,7 +37,7 @@ from tallyframe.session import ship_package
 #: Sizes in a band reach from one power of this to the next, and on to what can still be similar.
 BAND_STEP = 1.25
 #: Shingles in one tile, about.
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 500_000
 #: Key tables up to this many rows are broadcast; larger ones are joined by a shuffle.
 MOST_BROADCAST_ROWS = 500_000
 _LAYOUTS, _FEW_BLOCKS = 8, 16
@@ -234,7 +234,7 @@ def similar_groups(df: DataFrame, size: int, least: Fraction, doc_id: str = "doc
     members = nodes.join(_small(loose), "node")
     weight = members.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("tiles"), F.sum("n").alias("all"))
     tiled = members.join(weight, "component")
-    bins = max(1, math.ceil((weight.where("tiles = 1").agg(F.sum("all")).first()[0] or 0) / TILE_SHINGLES * 4))
+    bins = max(1, math.ceil((weight.where("tiles = 1").agg(F.sum("all")).first()[0] or 0) / TILE_SHINGLES))
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     tiled = tiled.select("node", "component", "tiles", own.alias("own"), other.alias("other"))
