@@ -13,6 +13,12 @@ every similar pair.
    only as many links as it takes to connect what is similar.
 3. Links are joined into components.
 
+Blocks that hold nothing but widespread passages would tie unrelated texts
+into one loose group.  So texts with enough other shingles are compared by
+those alone, which can only differ in fewer; the rest, such as members of a
+large group of copies, by all.  Which shingles count as common is read off a
+sample and changes the work, not the result.
+
 Texts with equal shingle sets are one node throughout, so exact copies cost
 nothing after the first step.
 """
@@ -35,11 +41,13 @@ from tallyframe.llm.words import distinct_per_text, mix, shingle_hashes, text_sl
 from tallyframe.session import ship_package
 
 #: Sizes in a band reach from one power of this to the next, and on to what can still be similar.
-BAND_STEP = 1.25
+BAND_STEP = 1.5
 #: Shingles in one tile, about.
 TILE_SHINGLES = 500_000
 #: Key tables up to this many rows are broadcast; larger ones are joined by a shuffle.
 MOST_BROADCAST_ROWS = 500_000
+#: Shingles found in several of about so many sampled texts count as common.
+COMMON_SAMPLE, COMMON_IN = 4_000, 3
 _LAYOUTS, _FEW_BLOCKS = 8, 16
 
 
@@ -76,7 +84,7 @@ def _parities(hashes: np.ndarray, firsts: np.ndarray, blocks: np.ndarray) -> tup
     return out, filled
 
 
-def _block_keys(hashes: np.ndarray, firsts: np.ndarray, least: Fraction) -> tuple[np.ndarray, np.ndarray]:
+def _block_keys(hashes: np.ndarray, firsts: np.ndarray, least: Fraction, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of all texts' filled blocks and the text each belongs to.
 
     Empty blocks are equal in unrelated texts, so they give no key; texts with
@@ -85,24 +93,45 @@ def _block_keys(hashes: np.ndarray, firsts: np.ndarray, least: Fraction) -> tupl
     """
     keys, owners = [], []
     texts = np.arange(len(firsts) - 1)
+    rare = ~np.isin(hashes, common)
+    rare_firsts = np.concatenate([[0], np.cumsum(rare)])[firsts]
     for band, blocks in _bands(np.diff(firsts), least):
         blocks = np.where(blocks > 1, blocks, 0)  # with one block only equal sets are similar
-        now, now_firsts, rows = hashes, firsts, texts
-        for layout in range(_LAYOUTS):
-            parity, filled = _parities(now, now_firsts, blocks[rows])
-            owner = np.repeat(rows, blocks[rows])
-            place = np.arange(len(owner)) - np.repeat(np.cumsum(blocks[rows]) - blocks[rows], blocks[rows])
-            seed = (band[owner] * 64 + layout).astype(np.uint64) << np.uint64(32)
-            keys.append(mix(parity + mix(seed + place.astype(np.uint64)))[filled])
-            owners.append(owner[filled])
-            rows = np.unique(owner[~filled & (blocks[owner] <= _FEW_BLOCKS)])
-            if not len(rows):
-                break
-            parts = [np.sort(mix(hashes[firsts[r] : firsts[r + 1]] + np.uint64(layout + 1))) for r in rows.tolist()]
-            now, now_firsts = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+        # Similar texts differ by fewer rare shingles than there are blocks, so both are in one of these cases.
+        by_rare, by_all = np.diff(rare_firsts) >= 2 * blocks, np.diff(rare_firsts) < 3 * blocks
+        for kind, chosen, all_hashes, all_firsts in ((0, by_rare, hashes[rare], rare_firsts), (1, by_all, hashes, firsts)):
+            own = np.where(chosen, blocks, 0)
+            now, now_firsts, rows = all_hashes, all_firsts, texts
+            for layout in range(_LAYOUTS):
+                parity, filled = _parities(now, now_firsts, own[rows])
+                owner = np.repeat(rows, own[rows])
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(own[rows]) - own[rows], own[rows])
+                seed = ((band[owner] * 2 + kind) * _LAYOUTS + layout).astype(np.uint64) << np.uint64(32)
+                keys.append(mix(parity + mix(seed + place.astype(np.uint64)))[filled])
+                owners.append(owner[filled])
+                rows = np.unique(owner[~filled & (own[owner] <= _FEW_BLOCKS)])
+                if not len(rows):
+                    break
+                parts = [np.sort(mix(all_hashes[all_firsts[r] : all_firsts[r + 1]] + np.uint64(layout + 1))) for r in rows.tolist()]
+                now, now_firsts = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def common_shingles(df: DataFrame, size: int, text: str = "text") -> np.ndarray:
+    """Hashes of shingles that at least COMMON_IN different texts of a sample of about COMMON_SAMPLE share."""
+    ship_package(df.sparkSession)
+    share = math.ceil(1_000_000 * min(1.0, COMMON_SAMPLE / max(1, df.count())))
+    sample = df.select(text).where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share).distinct()
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(_shingle_sets(data, offsets, size)[0].view(np.int64))], names=["shingle"])
+
+    counted = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_IN)
+    return np.sort(counted.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
+
+
 def _thin(keys: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give each key to one text only; other texts with it share a key with that text alone instead.
 
@@ -141,6 +170,7 @@ def add_shingle_set(
     each set.
     """
     ship_package(df.sparkSession)
+    shared = None if keys_for is None else df.sparkSession.sparkContext.broadcast(common_shingles(df, size, text))
     kept = [c for c in df.columns if c not in (*names, "keys" if keys_for is not None else None) and (c != text or keys_for is None)]
     added = [T.StructField(name, T.LongType()) for name in names]
     if keys_for is not None:
@@ -161,7 +191,7 @@ def add_shingle_set(
                     seen.update(nodes[new].tolist())
                     chosen = np.repeat(new, counts)
                     own_firsts = np.concatenate([[0], np.cumsum(np.where(new, counts, 0))])
-                    keys, owners = _thin(*_block_keys(hashes[chosen], own_firsts, keys_for), nodes)
+                    keys, owners = _thin(*_block_keys(hashes[chosen], own_firsts, keys_for, shared.value), nodes)
                     columns.append(_lists(keys, owners, end - first))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
