@@ -7,7 +7,9 @@ that is similar enough has fewer such shingles than there are blocks.  So one
 of its blocks is equal in both (pigeonhole), and joining on equal blocks finds
 every similar pair.
 
-1. Texts with equal blocks are joined into loose groups, without forming pairs.
+1. Texts with equal blocks are joined into loose groups.  Where few texts share
+   a block, only pairs whose whole parities are near enough count; where many
+   do, no pairs are formed and all of them are taken together.
 2. Each loose group is cut into tiles of bounded size.  Every pair of tiles is
    one task, which compares parities first and shingle sets last, and returns
    only as many links as it takes to connect what is similar.
@@ -46,8 +48,10 @@ BAND_STEP = 1.5
 TILE_SHINGLES = 500_000
 #: Key tables up to this many rows are broadcast; larger ones are joined by a shuffle.
 MOST_BROADCAST_ROWS = 500_000
-#: Shingles found in several of about so many sampled texts count as common.
-COMMON_SAMPLE, COMMON_IN = 4_000, 3
+#: Shingles that several of one in so many texts hold count as common; the most frequent ones if there are very many.
+COMMON_SAMPLE, COMMON_IN, MOST_COMMON = 16, 3, 2_000_000
+#: In blocks that up to this many texts share, each pair is looked at on its own.
+FEW_TEXTS = 16
 _LAYOUTS, _FEW_BLOCKS = 8, 16
 
 
@@ -118,33 +122,36 @@ def _block_keys(hashes: np.ndarray, firsts: np.ndarray, least: Fraction, common:
 
 
 def common_shingles(df: DataFrame, size: int, text: str = "text") -> np.ndarray:
-    """Hashes of shingles that at least COMMON_IN different texts of a sample of about COMMON_SAMPLE share."""
+    """Hashes of shingles that at least COMMON_IN different texts of the sample share."""
     ship_package(df.sparkSession)
-    share = math.ceil(1_000_000 * min(1.0, COMMON_SAMPLE / max(1, df.count())))
-    sample = df.select(text).where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share).distinct()
+    sample = df.select(text).where(F.pmod(F.xxhash64(text), F.lit(COMMON_SAMPLE)) == 0)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(_shingle_sets(data, offsets, size)[0].view(np.int64))], names=["shingle"])
+                hashes, firsts, nodes = _shingle_sets(data, offsets, size)
+                new = np.isin(np.arange(len(nodes)), np.unique(nodes, return_index=True)[1])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[np.repeat(new, np.diff(firsts))].view(np.int64))], names=["shingle"])
 
     counted = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_IN)
-    return np.sort(counted.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
+    top = counted.orderBy(F.desc("count")).limit(MOST_COMMON) if counted.count() > MOST_COMMON else counted
+    return np.sort(top.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _thin(keys: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give each key to one text only; other texts with it share a key with that text alone instead.
+def _sketch(hashes: np.ndarray) -> bytes:
+    """Parity bits of one set, about as many as it has shingles, rounded up to a power of two."""
+    width = max(64, 1 << int(len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
-    A block that very many texts hold then leaves here once per run of texts.
-    """
-    order = np.lexsort((owners, keys))
-    keys, owners = keys[order], owners[order]
-    first = np.maximum.accumulate(np.where(np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0, np.arange(len(keys)), 0))
-    alone = first == np.arange(len(keys))
-    pairs = np.unique(np.stack([owners[first[~alone]], owners[~alone]], axis=1), axis=0)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    link = mix(nodes[pairs[:, 0]] ^ mix(nodes[pairs[:, 1]]))
-    return np.concatenate([keys[alone], link, link]), np.concatenate([owners[alone], pairs[:, 0], pairs[:, 1]])
+
+def _may_be_similar(sizes: tuple[int, int], sketches: tuple[bytes, bytes], least: Fraction) -> bool:
+    """Whether the parities of two sets allow a similarity of ``least``; the longer sketch is folded to the shorter."""
+    a, b = (np.frombuffer(x, np.uint8) for x in sorted(sketches, key=len))
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    apart, both = int(np.bitwise_count(a ^ b).sum()), sum(sizes)
+    return apart * (least.numerator + least.denominator) <= both * (least.denominator - least.numerator)
 
 
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,15 +173,15 @@ def add_shingle_set(
     """Add the number of distinct shingles and a hash of their set (null if empty), called ``names``.
 
     With ``keys_for``, a least similarity, ``text`` is replaced by ``keys``:
-    the join keys of the set's parity blocks, given once per input split for
-    each set.
+    the join keys of the set's parity blocks, and ``sketch``, parities of the
+    whole set; both are given once per input split for each set.
     """
     ship_package(df.sparkSession)
     shared = None if keys_for is None else df.sparkSession.sparkContext.broadcast(common_shingles(df, size, text))
-    kept = [c for c in df.columns if c not in (*names, "keys" if keys_for is not None else None) and (c != text or keys_for is None)]
+    kept = [c for c in df.columns if c not in (*names, *(("keys", "sketch") if keys_for is not None else ())) and (c != text or keys_for is None)]
     added = [T.StructField(name, T.LongType()) for name in names]
     if keys_for is not None:
-        added.append(T.StructField("keys", T.ArrayType(T.LongType())))
+        added += [T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())]
     schema = T.StructType([*(df.schema[c] for c in kept), *added])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,22 +198,36 @@ def add_shingle_set(
                     seen.update(nodes[new].tolist())
                     chosen = np.repeat(new, counts)
                     own_firsts = np.concatenate([[0], np.cumsum(np.where(new, counts, 0))])
-                    keys, owners = _thin(*_block_keys(hashes[chosen], own_firsts, keys_for, shared.value), nodes)
-                    columns.append(_lists(keys, owners, end - first))
+                    columns.append(_lists(*_block_keys(hashes[chosen], own_firsts, keys_for, shared.value), end - first))
+                    columns.append(pa.array([_sketch(hashes[firsts[r] : firsts[r + 1]]) if counts[r] and new[r] else None for r in range(end - first)], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return df.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("_text")).mapInArrow(read, schema)
 
 
-def _loose_groups(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all nodes that share a parity block with another, over any number of steps."""
+def _loose_groups(sets: DataFrame, least: Fraction) -> DataFrame:
+    """``node`` and ``component`` of all nodes that may be similar to another, over any number of steps."""
     keys = sets.where(F.size("keys") > 0).select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
     shared = stored(shared.where("low <> high"), "blocks")
     # Most shared blocks have two nodes; of the others the rest is looked up.
-    more = shared.where("n > 2").select("key", "low")
-    rest = keys.join(_small(more), "key").select("low", F.col("node").alias("high"))
-    return connected_components(shared.select("low", "high").unionByName(rest), "low", "high")
+    rest = stored(keys.join(_small(shared.where("n > 2").select("key", "low", "n")), "key"), "shared")
+    several = rest.where(F.col("n") <= FEW_TEXTS).groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
+    places = several.select("nodes", F.posexplode("nodes").alias("at", "low"))
+    pairs = places.select("low", F.explode(F.slice("nodes", F.col("at") + 2, F.lit(FEW_TEXTS))).alias("high"))
+    pairs = shared.where("n = 2").select("low", "high").unionByName(pairs).distinct()
+
+    sketches = sets.where("sketch IS NOT NULL").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    both = pairs.join(sketches.toDF("low", "n_low", "sketch_low"), "low").join(sketches.toDF("high", "n_high", "sketch_high"), "high")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(k).to_pylist() for k in range(2, 6)))
+            yield batch.select([0, 1]).filter(pa.array([_may_be_similar((a, b), (x, y), least) for a, b, x, y in rows], pa.bool_()))
+
+    likely = both.select("low", "high", "n_low", "n_high", "sketch_low", "sketch_high").mapInArrow(near, "low long, high long")
+    crowded = rest.where(F.col("n") > FEW_TEXTS).select("low", F.col("node").alias("high"))
+    return connected_components(likely.unionByName(crowded), "low", "high")
 
 
 def _links(sets: list[np.ndarray], sides: np.ndarray, least: Fraction) -> Iterator[tuple[int, int]]:
@@ -258,7 +279,7 @@ def similar_groups(df: DataFrame, size: int, least: Fraction, doc_id: str = "doc
     """
     texts = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sets = stored(add_shingle_set(texts, size, keys_for=least), "sets")
-    loose = stored(_loose_groups(sets), "groups")
+    loose = stored(_loose_groups(sets, least), "groups")
 
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.first("n_shingles").alias("n"))
     members = nodes.join(_small(loose), "node")
