@@ -29,13 +29,13 @@ def parse_grouped_number(c: Column, default: float | None = None) -> Column:
 
 def parse_integer(c: Column, default: int | None = None) -> Column:
     """A comma-grouped count truncated to a whole number; failures give ``default``."""
-    value = parse_grouped_number(c).cast("long")
+    value = parse_grouped_number(c).try_cast("long")
     return value if default is None else F.coalesce(value, F.lit(int(default)).cast("long"))
 
 
 def age_years(c: Column) -> Column:
     """Whole years of a raw age: '27-045', '27' and '27.0' give 27; junk gives null."""
-    return parse_decimal(F.substring_index(c, "-", 1)).cast("int")
+    return parse_decimal(F.substring_index(c, "-", 1)).try_cast("int")
 
 
 def parse_money(c: Column) -> Column:
@@ -43,17 +43,18 @@ def parse_money(c: Column) -> Column:
 
     '€' and '£' are dropped with no conversion.  An upper-case 'M' anywhere
     means millions, else an upper-case 'K' means thousands; the rest must be a
-    plain decimal.  '€12.5M' gives 12500000; '€5m', '$5M', '1,200' and 'N/A'
+    plain decimal within the range of a double.  '€12.5M' gives 12500000; '€5m', '$5M', '1,200' and 'N/A'
     give null.
     """
     bare = F.translate(c, "€£", "")
     has_m = F.instr(bare, "M") > 0
     has_k = F.instr(bare, "K") > 0
-    return (
+    value = (
         F.when(has_m, parse_decimal(F.translate(bare, "M", "")) * F.lit(1_000_000.0))
         .when(has_k, parse_decimal(F.translate(bare, "K", "")) * F.lit(1_000.0))
         .otherwise(parse_decimal(bare))
     )
+    return F.when(value.between(-_DOUBLE_MAX, _DOUBLE_MAX), value)
 
 
 def sum_features(*cols: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.features import with_column_stat
+from tallyframe.operators.features import exact_median
 from tallyframe.operators.ordering import ordinal_within
 from tallyframe.session import checkpoint_dir
 
@@ -60,23 +61,25 @@ def fit_forest(
     categorical: Sequence[str],
     seed: int = 42,
     num_trees: int = 100,
-    max_depth: int = 15,
-    min_leaf: int = 3,
+    max_depth: int = 5,
+    min_leaf: int = 50,
     max_bins: int = 128,
-    max_memory_mb: int = 2048,
+    max_memory_mb: int = 256,
 ) -> ForestFit:
     """Fit a regression forest on the training rows and predict the test rows.
 
     Numeric features take the training median where missing; categorical
     features are coded from training rows only, so no statistic sees a test
-    row.  Codes are used as ordered numbers, as the source model does.
+    row.  Codes are used as ordered numbers; each training category has a bin of
+    its own.  Shallow trees with large leaves keep the forest from learning
+    single rows of a noisy label.
     """
     checkpoint_dir(df.sparkSession)
     split = split_train_test(df, key, seed=seed).persist()
     train = split.filter(~F.col("is_test"))
     rows = split
     for c in numeric:
-        median = train.agg(F.median(c).cast("double").alias("_m")).scalar()
+        median = exact_median(train, c, key).scalar()
         rows = rows.withColumn(c, F.coalesce(F.col(c).cast("double"), median))
     features = list(numeric)
     for c in categorical:
@@ -85,6 +88,7 @@ def fit_forest(
     assembled = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(
         rows.select(key, label, "is_test", *[F.col(f).cast("double").alias(f) for f in features])
     ).persist()
+    widest = train.agg(*(F.countDistinct(c).alias(c) for c in categorical)).first() if categorical else [0]
     forest = RandomForestRegressor(
         featuresCol="_features",
         labelCol=label,
@@ -93,7 +97,7 @@ def fit_forest(
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf,
         featureSubsetStrategy="all",
-        maxBins=max_bins,
+        maxBins=max(max_bins, *(n + 2 for n in widest)),
         seed=seed,
         # A larger node-statistics budget grows more nodes per pass over the data.
         maxMemoryInMB=max_memory_mb,

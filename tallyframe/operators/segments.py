@@ -44,6 +44,7 @@ def scale(x: np.ndarray) -> np.ndarray:
     filled = np.where(np.isnan(x), means[None, :], x)
     mu = filled.mean(axis=0)
     sd = filled.std(axis=0)
+    sd[sd <= 1e-12 * np.abs(mu)] = 0  # what rounding leaves of a constant
     safe = np.where(sd > 0, sd, 1.0)
     return np.where(sd[None, :] > 0, (filled - mu[None, :]) / safe[None, :], 0.0)
 
