@@ -47,7 +47,7 @@ BAND_STEP = 1.5
 #: Shingles in one tile, about.
 TILE_SHINGLES = 500_000
 #: Key tables up to this many rows are broadcast; larger ones are joined by a shuffle.
-MOST_BROADCAST_ROWS = 500_000
+MOST_BROADCAST_ROWS = 1_000_000
 #: Shingles that several of one in so many texts hold count as common; the most frequent ones if there are very many.
 COMMON_SAMPLE, COMMON_IN, MOST_COMMON = 8, 2, 2_000_000
 #: In blocks that up to this many texts share, each pair is looked at on its own.
