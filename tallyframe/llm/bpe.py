@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
 Texts are split into pieces by the pattern below; every distinct piece of a
-block of texts is encoded once, and all of a block's new pieces together: an
-inverted index from merge rank to the positions where that pair of tokens
-stands lets each merge be applied to the whole block in rank order, touching
-only the neighbours of merged tokens.
+block of texts is encoded once, and all of a block's pieces together: an
+inverted index from merge ranks to the positions where such a pair of tokens
+stands lets merges be applied to the whole block in rank order, touching only
+the neighbours of merged tokens.
 
 The rank file (one base64 token and its rank per line) is read on the driver
 and broadcast; its size is that of a vocabulary, not of the data.
@@ -22,10 +22,10 @@ import functools
 import heapq
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,12 @@ from tallyframe.session import ship_package
 #: Contractions; letters, digits or other signs, each with one leading space; white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Encoded pieces kept by a Python worker between blocks.
-MOST_KEPT_PIECES = 400_000
+#: Bytes of text in a block, about.
+BLOCK_BYTES = 4_000_000
+#: Merges are applied together in spans of so many ranks.
+RANK_SPAN = 1024
+#: Pieces of more bytes are encoded one by one.
+LONG_PIECE = 64
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 _CODES = 0x110000
 _UP = 0x9E3779B97F4A7C15
@@ -104,123 +108,142 @@ class PieceEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.single = [ranks[bytes([b])] for b in range(256)]
-        self.merged: dict[tuple[int, int], int] = {}
-        self.kept: dict[int, tuple[int, ...]] = {}
-
-    def _merge_of(self, left: int, right: int) -> int:
-        pair = (left, right)
-        rank = self.merged.get(pair)
-        if rank is None:
-            rank = -1 if left < 0 or right < 0 else self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-            self.merged[pair] = rank
-        return rank
-
-    def encode_pieces(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """Token ids of each piece, replaying the merges over all pieces together."""
-        out: list[tuple[int, ...]] = [()] * len(pieces)
-        todo = []
-        for k, piece in enumerate(pieces):
-            whole = self.ranks.get(piece)
-            if whole is None:
-                todo.append(k)
-            else:
-                out[k] = (whole,)
-        if not todo:
-            return out
-        # All pieces in one row of symbols, -1 between them; merged-away symbols become -2.
-        single, symbols, begins = self.single, [-1], []
-        for k in todo:
-            begins.append(len(symbols))
-            symbols.extend([single[b] for b in pieces[k]])
-            symbols.append(-1)
-        size = len(symbols)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        merge_of, known = self._merge_of, self.merged
-        places: dict[int, list[int]] = {}
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            rank = known.get(pair)
-            if rank is None:
-                rank = merge_of(*pair)
-            if rank >= 0:
-                places.setdefault(rank, []).append(at)
-        queue = list(places)
+        self.size = max(ranks.values()) + 1
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        tokens = [b""] * self.size
+        merges = []
+        for token, rank in ranks.items():
+            tokens[rank] = token
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    merges.append((left * (self.size + 1) + right, rank))
+        self.tokens = pa.array(tokens, pa.large_binary())
+        self.pairs, self.merged = np.array(sorted(merges), dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def _merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair of tokens merges into; ``size`` where it does not merge or one is a gap."""
+        if not len(self.pairs):
+            return np.full(len(left), self.size)
+        right = np.where(right < 0, self.size, right)
+        wanted = left * (self.size + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.merged[at], self.size)
+
+    def _replay(self, symbols: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Apply all merges to pieces of at most LONG_PIECE symbols that stand in a row, with a gap (-1) around each.
+
+        ``index`` leads from a span of ranks to the places of the pairs that
+        merge in it.  Spans come in rising order.  Pieces do not touch, so within
+        a span each takes its own next merge at the same time as the others: the
+        lowest rank, and of equal ones the leftmost.  Merged-away symbols
+        become -1.
+        """
+        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        begins = np.flatnonzero(np.diff(piece, prepend=-1))
+        ranks = np.append(self._merges(symbols[:-1], symbols[1:]), self.size)
+        index: list[list[np.ndarray]] = [[] for _ in range(self.size // RANK_SPAN + 1)]
+
+        def add(places: np.ndarray, least: int) -> None:
+            places = places[ranks[places] < self.size]
+            spans = np.maximum(ranks[places] // RANK_SPAN, least).astype(np.int16)
+            order = np.argsort(spans, kind="stable")
+            cuts = np.flatnonzero(np.diff(spans[order], prepend=-1))
+            for span, found in zip(spans[order[cuts]].tolist(), np.split(places[order], cuts[1:])):
+                index[span].append(found)
+
+        add(np.arange(len(symbols)), 0)
+        for span, found in enumerate(index):
+            while found:
+                places = np.concatenate(found)
+                found.clear()
+                places = places[ranks[places] < (span + 1) * RANK_SPAN]
+                places = places[ranks[places] < self.size]
+                if not len(places):
+                    break
+                own = piece[places]
+                keys = np.sort((own * self.size + ranks[places]) * (LONG_PIECE + 2) + places - begins[own])
+                own, offset = keys // (LONG_PIECE + 2) // self.size, keys % (LONG_PIECE + 2)
+                places = begins[own] + offset
+                first = np.diff(own, prepend=-1) != 0
+                at = places[first]
+                if not first.all():
+                    found.append(places[~first])
+                rank, gone, previous = ranks[at], after[at], before[at]
+                follow = after[gone]
+                symbols[at], symbols[gone], ranks[gone] = rank, -1, self.size
+                after[at], before[follow] = follow, at
+                ranks[previous], ranks[at] = self._merges(symbols[previous], rank), self._merges(rank, symbols[follow])
+                add(np.concatenate([previous, at]), span)
+        return symbols
+
+    def _encode_long(self, piece: bytes) -> list[int]:
+        """Token ids of one piece of any length: the pair to merge next comes from a heap of ranks and places."""
+        symbols = [-1, *self.single[list(piece)].tolist(), -1]
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        ends, ranks = list(range(len(symbols))), self.ranks
+        queue = [(ranks[piece[k : k + 2]], k + 1, k + 2) for k in range(len(piece) - 1) if piece[k : k + 2] in ranks]
         heapq.heapify(queue)
         while queue:
-            rank = heapq.heappop(queue)
-            found = places.pop(rank, None)
-            if found is None:
+            rank, at, end = heapq.heappop(queue)
+            gone = after[at]
+            if symbols[at] < 0 or symbols[gone] < 0 or ends[gone] != end:
                 continue
-            found.sort()
-            for k, at in enumerate(found):
-                left = symbols[at]
-                if left < 0:
-                    continue
-                gone = after[at]
-                if known.get((left, symbols[gone])) != rank:
-                    continue
-                follow, previous = after[gone], before[at]
-                symbols[at], symbols[gone] = rank, -2
-                after[at] = follow
-                before[follow] = at
-                lower = False
-                for place, pair in ((previous, (symbols[previous], rank)), (at, (rank, symbols[follow]))):
-                    new = known.get(pair)
-                    if new is None:
-                        new = merge_of(*pair)
-                    if new >= 0:
-                        if new in places:
-                            places[new].append(place)
-                        else:
-                            places[new] = [place]
-                            heapq.heappush(queue, new)
-                        lower |= new < rank
-                if lower:
-                    # A pair of lower rank has appeared: it comes before what is left of this rank.
-                    if k + 1 < len(found):
-                        places[rank] = found[k + 1 :]
-                        heapq.heappush(queue, rank)
-                    break
-        for k, begin in zip(todo, begins):
-            ids, at = [], begin
-            while symbols[at] >= 0:
-                ids.append(symbols[at])
-                at = after[at]
-            out[k] = tuple(ids)
-        return out
+            follow, previous = after[gone], before[at]
+            symbols[at], symbols[gone], ends[at] = rank, -1, end
+            after[at], before[follow] = follow, at
+            for left, right in ((previous, at), (at, follow)):
+                if symbols[left] >= 0 and symbols[right] >= 0:
+                    new = ranks.get(piece[left - 1 : ends[right]])
+                    if new is not None:
+                        heapq.heappush(queue, (new, left, ends[right]))
+        return [symbol for symbol in symbols if symbol >= 0]
+
+    def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids in a row of the pieces that lie between ``starts`` and ``ends`` in ``data``, and their number for each."""
+        raw, ranks = data.tobytes(), self.ranks
+        whole = np.array([ranks.get(raw[a:b], -1) for a, b in zip(starts.tolist(), ends.tolist())], dtype=np.int64)
+        sizes = ends - starts
+        counts = np.ones(len(starts), dtype=np.int64)
+        short = np.flatnonzero((whole < 0) & (sizes <= LONG_PIECE))
+        long = {k: self._encode_long(raw[starts[k] : ends[k]]) for k in np.flatnonzero((whole < 0) & (sizes > LONG_PIECE)).tolist()}
+
+        # Each short piece follows a gap; one more gap ends the row.
+        room = sizes[short] + 1
+        piece = np.append(np.repeat(np.arange(len(short)), room), len(short))
+        from_gap = np.arange(len(piece) - 1) - np.repeat(np.cumsum(room) - room, room)
+        symbols = np.full(len(piece), -1, dtype=np.int64)
+        inside = np.flatnonzero(from_gap)
+        symbols[inside] = self.single[data[np.repeat(starts[short], sizes[short]) + from_gap[inside] - 1]]
+        symbols = self._replay(symbols, piece)
+        left = symbols >= 0
+        counts[short] = np.bincount(piece[left], minlength=len(short))
+        counts[list(long)] = [len(ids) for ids in long.values()]
+
+        firsts = np.cumsum(counts) - counts
+        out = np.repeat(whole, counts)
+        out[np.repeat(np.isin(np.arange(len(starts)), short), counts)] = symbols[left]
+        for k, ids in long.items():
+            out[firsts[k] : firsts[k] + len(ids)] = ids
+        return out.astype(np.int32), counts
 
     def encode_block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in ``data`` in a row, and each text's first one (one more at the end)."""
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype="<u4")
-        if len(points) == len(data):
-            text_at = offsets
-        else:
-            counted = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            text_at = counted[offsets]
+        point_at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        text_at = np.searchsorted(point_at, offsets)
         starts = split_pieces(points, text_at[:-1][np.diff(text_at) > 0])
         values = code_point_tables()[1][points]
         values *= power_table("up", _UP, len(points))[: len(points)]
         hashes = np.add.reduceat(values, starts)
         hashes *= power_table("down", pow(_UP, -1, 1 << 64), len(points))[starts]
-        distinct, where, which = np.unique(hashes, return_index=True, return_inverse=True)
-
-        if len(self.kept) > MOST_KEPT_PIECES:
-            self.kept.clear()
-        kept, keys = self.kept, distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in kept]
-        if new:
-            ends = np.append(starts, len(points))
-            spans = zip(starts[where[new]].tolist(), ends[where[new] + 1].tolist())
-            pieces = [points[a:b].tobytes().decode("utf-32-le").encode("utf-8") for a, b in spans]
-            kept.update(zip([keys[k] for k in new], self.encode_pieces(pieces)))
-        found = [kept[key] for key in keys]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
-        begins = np.cumsum(lengths) - lengths
+        _, where, which = np.unique(hashes, return_index=True, return_inverse=True)
 
+        bounds = point_at[np.append(starts, len(points))]
+        flat, lengths = self.encode_pieces(data, bounds[where], bounds[where + 1])
+        begins = np.cumsum(lengths) - lengths
         counts = lengths[which]
         ends = np.cumsum(counts)
         take = np.arange(ends[-1]) + np.repeat(begins[which] - (ends - counts), counts)
@@ -247,7 +270,7 @@ def share_ranks(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[], Pi
 
 def token_lists(texts: pa.Array, encoder: PieceEncoder) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Encode a text column in bounded runs of rows: (first row, end row, ids, first id of each row)."""
-    for first, end, data, offsets in text_slices(texts):
+    for first, end, data, offsets in text_slices(texts, BLOCK_BYTES):
         yield first, end, *encoder.encode_block(data, offsets)
 
 
@@ -279,12 +302,10 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", into:
         tokens = worker_encoder().tokens
         for batch in batches:
             lists = batch.column(kept.index(ids))
-            texts = [b"".join([tokens[i] for i in row]) for row in _rows(lists)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*kept, into])
+            counts = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+            found = tokens.take(lists.flatten())
+            starts = np.frombuffer(found.buffers()[1], dtype=np.int64)[np.concatenate([[0], np.cumsum(counts)])]
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(starts), found.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], names=[*kept, into])
 
     return df.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(blocks, schema)
-
-
-def _rows(lists: pa.Array) -> Iterator[list[int]]:
-    for row in lists:
-        yield row.values.to_pylist() if row.is_valid else []

@@ -49,8 +49,11 @@ def test_merges_of_lower_rank_come_first():
     # Made-up ranks where merging "ab" opens a merge of lower rank.
     ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"ab": 257, b"ca": 258}
     theirs = tiktoken.Encoding("low", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
-    pieces = [b"abcab", b"abab", b"cabc", b"caab"]
-    assert bpe.PieceEncoder(ranks).encode_pieces(pieces) == [tuple(theirs.encode_ordinary(p.decode())) for p in pieces]
+    pieces = [b"abcab", b"abab", b"cabc", b"caab", b"caab" * 40, b"abcca" * 40]
+    ends = np.cumsum([len(p) for p in pieces])
+    starts = ends - [len(p) for p in pieces]
+    ids, counts = bpe.PieceEncoder(ranks).encode_pieces(np.frombuffer(b"".join(pieces), np.uint8), starts, ends)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [theirs.encode_ordinary(p.decode()) for p in pieces]
 
 
 def brute_components(texts, size, least):
