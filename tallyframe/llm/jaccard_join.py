@@ -97,7 +97,8 @@ def _block_keys(hashes: np.ndarray, firsts: np.ndarray, least: Fraction, common:
     """
     keys, owners = [], []
     texts = np.arange(len(firsts) - 1)
-    rare = ~np.isin(hashes, common)
+    # ``common`` is in order: looking hashes up takes less time and memory than np.isin, which sorts both.
+    rare = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes if len(common) else np.ones(len(hashes), dtype=bool)
     rare_firsts = np.concatenate([[0], np.cumsum(rare)])[firsts]
     for band, blocks in _bands(np.diff(firsts), least):
         blocks = np.where(blocks > 1, blocks, 0)  # with one block only equal sets are similar

@@ -12,6 +12,7 @@ similarities built on the hashes are exact but for that.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +129,9 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
 def distinct_per_text(hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct hashes of each text in rising order, their counts, and each text's first one."""
     row = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    order = np.lexsort((hashes, row))
-    hashes, row = hashes[order], row[order]
+    hashes = hashes.copy()
+    for first, end in pairwise(firsts.tolist()):
+        hashes[first:end].sort()
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
     at = np.flatnonzero(new)
