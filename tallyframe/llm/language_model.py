@@ -1,7 +1,7 @@
 """Bigram language model whose counts live in log-frequency Bloom filters.
 
 Training counts all tokens and token pairs.  A pair's count is kept only as a
-level, its rounded-down logarithm: the pair is entered in a Bloom filter once
+level, one more than its rounded-down logarithm: the pair is entered in a Bloom filter once
 for each level up to its own, and read back by asking for level after level
 until one is missing.  Filters never forget, and seldom invent, a count.
 
@@ -39,13 +39,13 @@ from tallyframe.session import ship_package
 
 #: Weight of the unigram probability, in observations of the previous token.
 STRENGTH = 2000.0
-#: Pairs seen fewer times are left to the unigram probability.
-LEAST_PAIR_COUNT = 2
 #: Bits per entry and probes per question of the filters: about one false answer in 120.
 BITS_PER_ENTRY, PROBES = 10, 7
 #: Bytes of exact counts plus filter in one part, about.
 PART_BYTES = 128_000_000
 _SEGMENT_BITS = 1 << 20
+#: The bits of a token's hash that choose its part; counted pairs carry only these of their second token.
+_PART_BITS = 0xFFFF
 _END = np.uint64(0x5EED0FE17D0C0FFE)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,14 +76,14 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
-    return np.floor(np.log2(counts / LEAST_PAIR_COUNT)).astype(np.int64) + 1
+    return np.floor(np.log2(counts)).astype(np.int64) + 1
 
 
 def _mean_of_level() -> np.ndarray:
-    """The count a level stands for; pair counts thin out with their square."""
-    low = LEAST_PAIR_COUNT * 2.0 ** (np.arange(64) - 1)
+    """The count a level stands for: none, exactly one, then means; pair counts thin out with their square."""
+    low = 2.0 ** (np.arange(64) - 1)
     means = low * 2 * math.log(2)
-    means[0] = 0
+    means[:2] = 0, 1
     return means
 
 
@@ -103,7 +103,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def count_tokens_and_pairs(df: DataFrame, text: str = "text") -> DataFrame:
-    """Counts over all texts: ``token`` (the pair's second token), ``pair`` (null for the token itself) and ``n``."""
+    """Counts over all texts: ``token`` (of a pair, the second token's _PART_BITS), ``pair`` (null for the token itself) and ``n``."""
     ship_package(df.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +113,7 @@ def count_tokens_and_pairs(df: DataFrame, text: str = "text") -> DataFrame:
                 single, n = np.unique(tokens[1:], return_counts=True)
                 yield pa.RecordBatch.from_arrays([_signed(single), pa.nulls(len(n), pa.int64()), pa.array(n)], names=["token", "pair", "n"])
                 pairs, first, n = np.unique(_pairs(tokens), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([_signed(tokens[1:][first]), _signed(pairs), pa.array(n)], names=["token", "pair", "n"])
+                yield pa.RecordBatch.from_arrays([_signed(tokens[1:][first] & np.uint64(_PART_BITS)), _signed(pairs), pa.array(n)], names=["token", "pair", "n"])
 
     counted = df.select(text).mapInArrow(count, "token long, pair long, n long")
     return counted.groupBy("token", "pair").agg(F.sum("n").alias("n"))
@@ -121,9 +121,8 @@ def count_tokens_and_pairs(df: DataFrame, text: str = "text") -> DataFrame:
 
 def train(df: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> LanguageModel:
     """Train on every text of ``df``; null texts count as empty, repeated rows count each time."""
-    counts = count_tokens_and_pairs(df, text).where(F.col("pair").isNull() | (F.col("n") >= LEAST_PAIR_COUNT))
-    counts = stored(counts, "counts")
-    level = F.floor(F.log2(F.col("n") / LEAST_PAIR_COUNT)) + 1
+    counts = stored(count_tokens_and_pairs(df, text), "counts")
+    level = F.floor(F.log2("n")) + 1
     sums = counts.agg(
         F.count_if(F.col("pair").isNull()).alias("vocabulary"),
         F.coalesce(F.sum(F.when(F.col("pair").isNull(), F.col("n"))), F.lit(0)).alias("tokens"),
@@ -132,7 +131,7 @@ def train(df: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> La
     filter_bits = sums["entries"] * BITS_PER_ENTRY
     parts = max(1, math.ceil((sums["vocabulary"] * 16 + filter_bits / 8) / part_bytes))
     part_segments = max(1, math.ceil(filter_bits / parts / _SEGMENT_BITS))
-    part = F.pmod("token", F.lit(parts)).cast("int").alias("part")
+    part = F.pmod(F.col("token").bitwiseAND(F.lit(_PART_BITS)), F.lit(parts)).cast("int").alias("part")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits: dict[tuple[int, int], np.ndarray] = {}
@@ -218,7 +217,7 @@ def _add_part(df: DataFrame, model: LanguageModel, number: int, text: str) -> Da
                 tokens, bounds = _tokens(data, offsets)
                 distinct, which = np.unique(tokens, return_inverse=True)
                 counts = part.token_counts(distinct)[which]
-                own = np.mod(tokens.view(np.int64), parts) == part.number
+                own = np.mod((tokens & np.uint64(_PART_BITS)).view(np.int64), parts) == part.number
                 base = (counts + 1) / mass
                 distinct, which = np.unique(_pairs(tokens), return_inverse=True)
                 seen = part.pair_counts(distinct)[which]

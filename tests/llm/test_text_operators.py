@@ -194,6 +194,21 @@ def test_language_model_in_parts_equals_one_part(spark):
     assert np.allclose([x[3:] for x in a], [x[3:] for x in b], rtol=0.02)
 
 
+def test_pairs_seen_once_raise_the_score(spark):
+    seqs = [[None, *text.split(), None] for text in ("a b c d", "d b a")]
+    pairs = Counter(pair for s in seqs for pair in zip(s, s[1:]))
+    counts = Counter(token for s in seqs for token in s[1:])
+    assert set(pairs.values()) == {1}
+    mass, weight = counts.total() + len(counts) + 1, language_model.STRENGTH
+
+    def expected(s):
+        return sum(np.log10((pairs[a, b] + weight * (counts[b] + 1) / mass) / (counts[a] + weight)) for a, b in zip(s, s[1:]))
+
+    df = spark.createDataFrame([(0, "a b c d"), (1, "d b a"), (2, "a c b e")], "doc_id long, text string")
+    scored = language_model.score(df, language_model.train(df.where("doc_id < 2"))).orderBy("doc_id").collect()
+    assert np.allclose([r.score for r in scored], [expected(s) for s in [*seqs, [None, *"acbe", None]]], rtol=1e-9)
+
+
 def test_votes_recover_good_and_poor():
     belief = quality.fit_votes([((1, 1, 1), 800), ((1, 1, -1), 60), ((0, 0, 1), 90), ((0, 0, 0), 50), ((1, 0, 1), 10)])
     assert belief[1, 1, 1] > 0.9 and belief[0, 0, 0] < 0.1 and belief[0, 0, 1] < 0.1
