@@ -183,6 +183,23 @@ def test_licences_by_line_and_by_paragraph(spark):
     assert {(r.doc_id, r.template, r.found_in) for r in found} == {(0, "MIT/line", "line"), (1, "MIT/text", "paragraph")}
 
 
+def test_licences_inside_other_text_and_by_version(spark):
+    mit = TEMPLATES["MIT/text"].replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    assert mit.count("\n\n") == 2
+    texts = {
+        "some words before\n\n" + mit + "\n\nand more after " * 50: {("MIT", "text", 1)},
+        "This file is released under the MIT License. See there.": {("MIT", "line", 1)},
+        "Licensed under the MIT License.\nwords\nLicensed under the MIT License.": {("MIT", "line", 2)},
+        "The GNU licence holds.": set(),
+    }
+    for name, template in TEMPLATES.items():
+        texts[f"words before {template} words after"] = {(name.split("/")[0], "line", 1)}
+    found = {k: set() for k in range(len(texts))}
+    for r in find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.doc_id].add((r.licence, r.found_in, r.matches))
+    assert list(found.values()) == list(texts.values())
+
+
 def test_language_model_in_parts_equals_one_part(spark):
     rnd = random.Random(2)
     rows = [(i, " ".join(words(rnd, 80, 400))) for i in range(150)] + [(150, None), (150, ""), (None, "w1 w2")]
