@@ -6,7 +6,7 @@ capitals and punctuation hide nothing.
 Every stretch of a document that is as long as a benchmark item gets a SimHash
 fingerprint of its words.  An index over 8-bit blocks of the items'
 fingerprints gives all items within RADIUS bits: when two fingerprints differ
-in at most 15 of 64 bits, one of their 8 blocks differs in at most one bit.
+in at most 23 of 64 bits, one of their 8 blocks differs in at most two bits.
 The candidates are then compared exactly: similarity is the sum of the smaller
 over the sum of the larger counts of five-word shingles.
 
@@ -31,7 +31,7 @@ from tallyframe.session import ship_package
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 23
 #: Benchmark text sent to the workers at a time; a longer benchmark takes more passes over the documents.
 MOST_BENCHMARK_BYTES = 32_000_000
 _BLOCKS = 8
@@ -49,7 +49,7 @@ class _SameLength:
     def __init__(self, items: list[int], words: list[np.ndarray], counts: list[Counter]):
         self.items, self.counts = np.array(items), counts
         self.prints = fingerprints(np.stack(words))
-        near = np.concatenate([[0], 1 << np.arange(8)]).astype(np.uint8)
+        near = np.flatnonzero(np.bitwise_count(np.arange(256)) <= 2).astype(np.uint8)
         keys = (self.prints[:, :, None] ^ near) + 256 * np.arange(_BLOCKS)[None, :, None]
         owner = np.broadcast_to(np.arange(len(items))[:, None, None], keys.shape).ravel()
         order = np.argsort(keys.ravel(), kind="stable")

@@ -113,6 +113,14 @@ def test_leaks_are_found_in_place_and_clean_texts_left(spark):
     assert leaks == {0: [(1, 40)], 1: [(3, 10)], 2: [(0, 0)], 3: [], 4: [], 5: [], 6: [], 7: []}
 
 
+def test_leaks_with_distant_fingerprints_are_found(spark):
+    item = words(random.Random(1), 24)
+    edited = [*item[:-2], "other", "ending"]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    marked = mark_leaks(spark.createDataFrame([(0, " ".join(edited), "n")], DOCS), bench)
+    assert [[x.item_id for x in r.leaks] for r in marked.collect()] == [[1]]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     x = np.concatenate([rng.normal(size=(8, 32))[rng.integers(8, size=600)] + 0.4 * rng.normal(size=(600, 32)), np.ones((50, 32))])
