@@ -11,6 +11,8 @@ from tallyframe.llm import bpe, language_model, neighbours, quality, url_filter
 from tallyframe.llm.decontamination import mark_leaks
 from tallyframe.llm.jaccard_join import similar_groups
 from tallyframe.llm.licences import find_licences
+from tallyframe.llm.page_text import extract_text
+from tallyframe.llm.phrases import collocations
 from tallyframe.llm.stored import shared_path
 from tallyframe.llm.training_order import write_training_order
 from tallyframe.sources.tables import read_table
@@ -96,3 +98,14 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return grouped.join(several, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored page and its length in characters."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in all documents."""
+    return collocations(read_table(spark, root, "documents"))
