@@ -138,6 +138,23 @@ def drop_repeated_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Lines that carry no data, once per line id, with the first reason that applies.
+
+    The reasons are a repeated header row, a number of cells that differs
+    from the headers, and no link to a player.  Together with
+    :func:`data_lines` this gives every line once.
+    """
+    df = lines.select("line_id", *TABLE_KEY, "row_ord", "href", "headers", "cells")
+    linked = F.coalesce(F.col("href").rlike(PLAYER_LINK), F.lit(False))
+    reason = (
+        F.when(player_cell() == "Player", "header row")
+        .when(~is_full_row(), "cell count")
+        .otherwise("no player link")
+    )
+    return distinct_lines(df.where(~(is_full_row() & linked))).withColumn("reason", reason)
+
+
 def drop_header_rows(lines: DataFrame) -> DataFrame:
     """Distinct lines whose Player cell is present, non-empty and not the header text."""
     df = distinct_lines(lines.select("line_id", "headers", "cells"))

@@ -9,11 +9,14 @@ stints up per player.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators import audit, lines, rollup
+from tallyframe.operators import audit, lines, merging, rollup
 from tallyframe.plans import football
 from tallyframe.plans import sqlparts as Q
+from tallyframe.session import checkpoint_dir
 from tallyframe.sources.tables import read_table
 
 
@@ -111,6 +114,27 @@ def merge_first_source(spark: SparkSession, root: str) -> DataFrame:
     return rollup.merge_first_source(_lines(spark, root), ("Int", 1), football.INTERCEPTION_SOURCES)
 
 
+def merge_sources_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """One row per regular player's name with every column of all sources, each column taken whole from one source."""
+    return merging.merge_sources(_lines(spark, root), football.SOURCES).players
+
+
+def unsupplied_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that no source could supply when the sources of a competition season were merged by name."""
+    return merging.merge_sources(_lines(spark, root), football.SOURCES).unsupplied
+
+
+def rejected_lines(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write every line that carries no data to a table of its own, with the reason, and return that table.
+
+    Without ``path`` the table goes to a new folder under the session's
+    checkpoint folder.
+    """
+    target = path or f"{checkpoint_dir(spark)}/rejected-lines-{uuid.uuid4().hex}"
+    lines.rejected_lines(_lines(spark, root)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def numeric_features(spark: SparkSession, root: str) -> DataFrame:
     """Per source, the numeric statistic columns in header order."""
     return audit.numeric_features(_lines(spark, root))

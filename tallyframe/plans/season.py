@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tallyframe.operators import audit, ranking, rollup
 from tallyframe.plans import football
 from tallyframe.plans import sqlparts as Q
-from tallyframe.session import checkpoint_dir
+from tallyframe.session import checkpoint_dir, cut_lineage
 from tallyframe.sources import csv
 from tallyframe.sources.tables import read_table
+from tallyframe.sources.text import write_texts
 
 # Display names of the fixed columns of the season CSV.
 DISPLAY_NAMES = {
@@ -65,6 +66,18 @@ def leaderboard_report(spark: SparkSession, root: str) -> DataFrame:
     return ranking.leaderboard_report(leaderboard(spark, root))
 
 
+def leaderboard_text_file(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write each competition season's leaderboard as one text file and return the files' lines.
+
+    Without ``path`` the files go to a new folder under the session's
+    checkpoint folder.
+    """
+    target = path or f"{checkpoint_dir(spark)}/leaderboards-{uuid.uuid4().hex}"
+    lines = cut_lineage(ranking.leaderboard_lines(leaderboard(spark, root), 3))
+    write_texts(lines, target, ranking.GROUP)
+    return lines
+
+
 def sort_by_first_name(spark: SparkSession, root: str) -> DataFrame:
     """Players of each competition season ranked by first name, ties by id."""
     return ranking.sort_by_first_name(season_players(spark, root))
