@@ -15,6 +15,12 @@ insert/delete distance behind the score:
 * left keys emit their substrings at those positions and lengths, and an
   equi-join on (length, segment number, text) yields every candidate pair.
 
+A pair's letters, counted with repeats, can differ in no more places than its
+edits.  Each key therefore carries 64 parity bits of its letters; pairs whose
+bits differ too much are dropped inside the join, before any name is scored.
+Segments that very many right keys share, such as a common first name, are
+split over several tasks.
+
 Candidates are then scored exactly, so the result equals the brute-force
 join.  All enumeration is done with Spark array expressions; only the LCS
 length runs in a vectorised UDF.
@@ -30,6 +36,37 @@ from tallyframe.functions.text import normalize_name, token_sort_key
 from tallyframe.session import ship_package
 
 
+#: Right keys that one segment may bring to one task.
+SEGMENT_KEYS = 2_000
+#: Tables of split segments up to this many rows are broadcast.
+_MOST_BROADCAST_ROWS = 100_000
+
+
+def letter_bits(df: DataFrame, key: str, into: str) -> DataFrame:
+    """Add 64 parity bits over the letters of ``key``, where the n-th repeat of a letter counts as a letter of its own.
+
+    Two keys differ in at most as many bits as it takes insertions and
+    deletions to turn one into the other.
+    """
+    letters = df.withColumn("_letters", F.array_sort(F.filter(F.split(key, ""), lambda c: c != "")))
+    bit = "shiftleft(1L, CAST(pmod(xxhash64(c, i - array_position(_letters, c)), 64) AS INT))"
+    bits = F.expr(f"aggregate(transform(_letters, (c, i) -> {bit}), 0L, (all, one) -> all ^ one)")
+    return letters.withColumn(into, bits).drop("_letters")
+
+
+def _split_hot(probes: DataFrame, segments: DataFrame, keys_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``part``: right keys of a frequent segment are dealt into parts, and left keys ask each part."""
+    on = ["lr", "i", "seg"]
+    parts = F.ceil(F.count("*") / keys_per_part).cast("int").alias("parts")
+    hot = segments.groupBy(*on).agg(parts).where("parts > 1").persist()
+    if hot.count() <= _MOST_BROADCAST_ROWS:
+        hot = F.broadcast(hot)
+    own = F.pmod(F.xxhash64("_rkey"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+    segments = segments.join(hot, on, "left").select(*segments.columns, own)
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    return probes.join(hot, on, "left").select(*probes.columns, every), segments
+
+
 def _max_edits(length: Column, threshold: int) -> Column:
     """Largest insert/delete distance a right key of ``length`` can have at ``threshold``."""
     return F.floor(length * F.lit(2 * (100 - threshold)) / F.lit(threshold)).cast("int")
@@ -49,34 +86,35 @@ def _segments_expr(length: str, edits: str) -> str:
     return f"transform(sequence(0, {edits}), i -> named_struct('i', i, 'start', {start}, 'size', {size}))"
 
 
-def right_segments(right: DataFrame, key: str, threshold: int) -> DataFrame:
-    """Explode each right key into its blocking segments: (lr, i, seg, key)."""
+def right_segments(right: DataFrame, key: str, threshold: int, *carried: str) -> DataFrame:
+    """Explode each right key into its blocking segments: (key, carried, lr, i, seg)."""
     df = right.withColumn("_lr", F.length(key).cast("int")).filter(F.col("_lr") > 0)
     df = df.withColumn("_d", _max_edits(F.col("_lr"), threshold))
-    segs = df.select(key, "_lr", F.explode(F.expr(_segments_expr("_lr", "_d"))).alias("s"))
+    segs = df.select(key, *carried, "_lr", F.explode(F.expr(_segments_expr("_lr", "_d"))).alias("s"))
     return segs.select(
         key,
+        *carried,
         F.col("_lr").alias("lr"),
         F.col("s.i").alias("i"),
         F.expr(f"substring({key}, s.start + 1, s.size)").alias("seg"),
     )
 
 
-def left_probes(left: DataFrame, key: str, threshold: int) -> DataFrame:
+def left_probes(left: DataFrame, key: str, threshold: int, *carried: str) -> DataFrame:
     """Every (lr, i, substring) a left key must offer to meet a right key of length lr."""
     lo_num, hi_num = threshold, 200 - threshold
     df = left.withColumn("_la", F.length(key).cast("int")).filter(F.col("_la") > 0)
     df = df.withColumn("_lo", F.ceil(F.col("_la") * F.lit(lo_num) / F.lit(hi_num)).cast("int"))
     df = df.withColumn("_hi", F.floor(F.col("_la") * F.lit(hi_num) / F.lit(lo_num)).cast("int"))
-    by_length = df.select(key, "_la", F.explode(F.sequence("_lo", "_hi")).alias("lr"))
+    by_length = df.select(key, *carried, "_la", F.explode(F.sequence("_lo", "_hi")).alias("lr"))
     by_length = by_length.withColumn("_d", _max_edits(F.col("lr"), threshold))
-    segs = by_length.select(key, "_la", "lr", "_d", F.explode(F.expr(_segments_expr("lr", "_d"))).alias("s"))
+    segs = by_length.select(key, *carried, "_la", "lr", "_d", F.explode(F.expr(_segments_expr("lr", "_d"))).alias("s"))
     first = F.greatest(F.lit(0), F.col("s.start") - F.col("_d"))
     last = F.least(F.col("_la") - F.col("s.size"), F.col("s.start") + F.col("_d"))
     probes = segs.filter(first <= last).select(
-        key, "lr", F.col("s.i").alias("i"), F.col("s.size").alias("_size"), F.explode(F.sequence(first, last)).alias("_q")
+        key, *carried, "lr", F.col("s.i").alias("i"), F.col("s.size").alias("_size"), F.explode(F.sequence(first, last)).alias("_q")
     )
-    return probes.select(key, "lr", "i", F.expr(f"substring({key}, _q + 1, _size)").alias("seg")).distinct()
+    return probes.select(key, *carried, "lr", "i", F.expr(f"substring({key}, _q + 1, _size)").alias("seg")).distinct()
 
 
 def fuzzy_best_match(
@@ -87,6 +125,7 @@ def fuzzy_best_match(
     right_id: str,
     right_name: str,
     threshold: int = 90,
+    keys_per_part: int = SEGMENT_KEYS,
 ) -> DataFrame:
     """Each left row with its best right row by token-sort score, if at least ``threshold``.
 
@@ -102,11 +141,13 @@ def fuzzy_best_match(
         .groupBy("_rkey")
         .agg(F.min(right_id).alias("_rid"))
     )
-    probes = left_probes(lk.select("_lkey").filter(F.col("_lkey").isNotNull()).distinct(), "_lkey", threshold)
-    segments = right_segments(rk, "_rkey", threshold)
-    pairs = probes.join(segments, ["lr", "i", "seg"]).select("_lkey", "_rkey").distinct()
-    pairs = pairs.join(rk, "_rkey")
+    left_keys = letter_bits(lk.select("_lkey").filter(F.col("_lkey").isNotNull()).distinct(), "_lkey", "_lbits")
+    probes = left_probes(left_keys, "_lkey", threshold, "_lbits")
+    segments = right_segments(letter_bits(rk, "_rkey", "_rbits"), "_rkey", threshold, "_rbits", "_rid")
+    probes, segments = _split_hot(probes, segments, keys_per_part)
     total = F.length("_lkey") + F.length("_rkey")
+    near = F.bit_count(F.col("_lbits").bitwiseXOR(F.col("_rbits"))) * 100 <= (100 - threshold) * total
+    pairs = probes.join(segments, ["lr", "i", "seg", "part"]).where(near).select("_lkey", "_rkey", "_rid").distinct()
     scored = pairs.withColumn("_lcs", key_lcs(F.col("_lkey"), F.col("_rkey")))
     scored = scored.filter(F.lit(200) * F.col("_lcs") >= F.lit(threshold) * total)
     scored = scored.withColumn("score", F.lit(200.0) * F.col("_lcs") / total)

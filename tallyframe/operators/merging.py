@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import clean_name, trim_ws
-from tallyframe.operators.lines import cell, distinct_lines, is_full_row, is_named_row, numbered_headers
+from tallyframe.operators.lines import cell, is_full_row, is_named_row, numbered_headers
 from tallyframe.operators.rollup import line_order, number
 
 GROUP = ("competition_id", "season")
@@ -37,23 +37,25 @@ def cell_map() -> Column:
     pairs = F.arrays_zip(F.col("headers").alias("h"), names.alias("name"), cells.alias("value"))
     wanted = F.filter(pairs, lambda p: ~p["h"].isin(*ROW_HEADERS) & (trim_ws(p["h"]) != ""))
     once = F.filter(wanted, lambda p, i: F.array_position(F.transform(wanted, lambda q: q["name"]), p["name"]) == i + 1)
-    return F.map_from_entries(F.transform(once, lambda p: F.struct(p["name"], p["value"])))
+    # Only a table whose own headers look numbered has equal names; the others are spared the search.
+    unique = F.size(F.array_distinct(names)) == F.size(names)
+    return F.map_from_entries(F.transform(F.when(unique, wanted).otherwise(once), lambda p: F.struct(p["name"], p["value"])))
 
 
 def merge_sources(lines: DataFrame, order: Sequence[str], base: str = "stats", min_minutes: float = 90) -> MergedSources:
     """One row per name of the base source with more than ``min_minutes``, with the columns of all sources.
 
-    A re-delivered line counts once; lines without a name or with too few
-    cells do not count.  ``values`` maps each column to its text, null where
+    Each source counts with its first line per name, so copies of a line change
+    nothing; lines without a name or with too few cells do not count.  ``values`` maps each column to its text, null where
     the chosen source has none for this player; ``sources`` maps it to the
     source chosen for the competition season.
 
-    The raw lines are read and moved once.  Sources are chosen by an aggregate
+    The raw lines are moved once.  Sources are chosen by an aggregate
     per competition season and column, so only as many rows as there are
     headers are gathered for each season.
     """
     df = lines.select("line_id", *GROUP, "source", "row_ord", "headers", "cells")
-    df = distinct_lines(df.where(F.col("source").isin(*order) & is_full_row() & is_named_row()))
+    df = df.where(F.col("source").isin(*order) & is_full_row() & is_named_row())
     df = df.select(*GROUP, "source", clean_name(cell("Player")).alias("name"), "headers", "cells", line_order().alias("place"))
     firsts = df.groupBy(*GROUP, "source", "name").agg(F.min_by(F.struct("headers", "cells"), "place").alias("line"))
     firsts = firsts.select(*GROUP, "source", "name", "line.*")

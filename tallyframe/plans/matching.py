@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.numbers import parse_money
 from tallyframe.operators import matching, rollup
+from tallyframe.operators.estimates import estimate_amounts, estimate_error
+from tallyframe.operators.lines import ENTITY_KEY
 from tallyframe.plans import sqlparts as Q
+from tallyframe.session import cut_lineage
 from tallyframe.sources.tables import read_table
 
 
@@ -40,6 +44,30 @@ def attach_values(spark: SparkSession, root: str, limit: int = 900) -> DataFrame
     return out.select("competition_id", "season", "player_id", "player", "minutes", "listing_id", "value", "score")
 
 
+def player_value_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """A market value for every regular player, learned from other players' listed values.
+
+    Statistics that add up over a season count per 90 minutes.
+    """
+    key = list(ENTITY_KEY)
+    listed = cut_lineage(attach_values(spark, root).select(*key, "player", parse_money(F.col("value")).alias("listed_value")))
+    season = cut_lineage(rollup.season_table(read_table(spark, root, "stat_lines"), 900))
+    # Their number is bounded by the headers of the source tables.
+    names = sorted(r[0] for r in season.select(F.explode(F.map_keys("stats"))).distinct().collect())
+    header = {n: F.lit(n.split(":", 1)[1].split("#")[0]) for n in names}
+    per_90 = [F.when(rollup.is_averaged(header[n]), F.col("stats")[n]).otherwise(F.col("stats")[n] * 90 / F.col("minutes")) for n in names]
+    features = season.select(*key, "age", "minutes", "position", "teams", *(c.alias(f"stat_{i}") for i, c in enumerate(per_90)))
+    numbers = ["age", "minutes", *(f"stat_{i}" for i in range(len(names)))]
+    rows = listed.select(*key, "listed_value").join(features, key, "left")
+    estimates = estimate_amounts(rows, key, "player_id", "listed_value", numbers, ["position", "teams"])
+    return listed.join(estimates, key).select(*key, "player", "listed_value", "estimate")
+
+
+def player_value_error(spark: SparkSession, root: str) -> DataFrame:
+    """How far the estimates of listed players are off, beside the error of guessing their mean."""
+    return estimate_error(player_value_estimates(spark, root), "listed_value")
+
+
 # --- the same result restated in DuckDB SQL, for tests ----------------------------------
 
 LOOKUP_VALUE_SQL = f"""

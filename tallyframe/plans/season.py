@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import audit, ranking, rollup
+from tallyframe.operators.similarity import nearest_in_group, scaled_features
 from tallyframe.plans import football
 from tallyframe.plans import sqlparts as Q
 from tallyframe.session import checkpoint_dir, cut_lineage
@@ -121,6 +122,16 @@ def write_csv(spark: SparkSession, root: str, path: str | None = None, null_toke
     return csv.read_csv(spark, target, null_tokens=(null_token,))
 
 
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The five most similar players of the same competition season for every player, by scaled statistics."""
+    group = ["competition_id", "season"]
+    players = cut_lineage(scaled_features(season_table(spark, root).select(*group, "player_id", "player", "stats"), group))
+    found = nearest_in_group(players, group, "player_id", "features", 5, "player")
+    return found.select(
+        *group, "player_id", F.col("similar_key").alias("similar_id"), F.col("similar_label").alias("similar_player"), "rank", "distance"
+    )
+
+
 def segment_players(spark: SparkSession, root: str) -> DataFrame:
     """Regular players of each competition season clustered on scaled statistics, with a 2-D map."""
     from tallyframe.operators import segments

@@ -80,3 +80,24 @@ def test_lookup_value_keeps_unmatched(spark):
     right = spark.createDataFrame([(5, "ana lopez", None), (3, "ANA LOPEZ", "€1M")], "listing_id long, name string, value string")
     out = {r.row_no: (r.listing_id, r.value) for r in matching.lookup_value(left, "row_no", "player", right, "listing_id", "name", "value").collect()}
     assert out == {1: (3, "€1M"), 2: (None, None)}
+
+
+def test_a_very_common_first_name_is_split_and_still_matched(spark):
+    rnd = random.Random(12)
+    full = ["Maximilian " + "".join(rnd.choice("abcdefghij") for _ in range(rnd.randint(4, 7))) for _ in range(460)]
+    right_names = full[:400]
+    left_names = variants(right_names[:150], 13) + full[400:]
+    left = spark.createDataFrame(list(enumerate(left_names)), "row_no long, player string")
+    right = spark.createDataFrame(list(enumerate(right_names)), "listing_id long, name string")
+    args = (left, "row_no", "player", right, "listing_id", "name", 90)
+    found = sorted(matching.fuzzy_best_match(*args, keys_per_part=50).collect())
+    assert found == sorted(brute_force_best_match(*args).collect())
+    assert sum(r.listing_id is not None for r in found) > 100
+
+
+def test_letter_bits_never_exceed_the_edits(spark):
+    pairs = list(zip(names(21, 300), variants(names(21, 300), 22))) + [("", "aa"), ("aaa", "a"), ("ab", "ba")]
+    df = matching.letter_bits(matching.letter_bits(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y")
+    apart = F.bit_count(F.col("x").bitwiseXOR(F.col("y")))
+    edits = F.length("a") + F.length("b") - 2 * key_lcs(F.col("a"), F.col("b"))
+    assert df.where(apart > edits).count() == 0
