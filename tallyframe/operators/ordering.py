@@ -11,6 +11,7 @@ each row's place inside its partition.  Every step is distributed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -84,3 +85,8 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column]
     """
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def stacked(sections: Sequence[DataFrame]) -> DataFrame:
+    """All sections as one table; columns that a section lacks are null in it."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import audit, ranking, rollup
+from tallyframe.operators.group_clusters import GroupClusters, cluster_groups
+from tallyframe.operators.ordering import stacked, top_k
 from tallyframe.operators.similarity import nearest_in_group, scaled_features
 from tallyframe.plans import football
 from tallyframe.plans import sqlparts as Q
@@ -22,6 +24,8 @@ from tallyframe.sources import csv
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text import write_texts
 
+GROUP = ["competition_id", "season"]
+
 # Display names of the fixed columns of the season CSV.
 DISPLAY_NAMES = {
     "competition_id": "Competition",
@@ -41,15 +45,25 @@ def season_table(spark: SparkSession, root: str) -> DataFrame:
     return rollup.season_table(read_table(spark, root, "stat_lines"), 90)
 
 
-def season_table_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The season table with its side outputs: the missing audit and the coverage report."""
+def season_table_report(spark: SparkSession, root: str) -> DataFrame:
+    """The season table and its two audits in one table of three sections.
+
+    ``player`` has the season table's rows, ``missing`` the statistics that
+    more than half of them lack, and ``absent`` the sources and expected
+    headers that a competition season does not have.
+    """
     raw = read_table(spark, root, "stat_lines")
-    table = rollup.season_table(raw, 90)
-    return {
-        "season": table,
-        "missing": audit.missing_audit(table, 50.0),
-        "coverage": audit.coverage_report(raw, football.SOURCES, football.EXPECTED_HEADERS),
-    }
+    table = cut_lineage(rollup.season_table(raw, 90))
+    missing = audit.missing_audit(table, 50.0).withColumnRenamed("statistic", "item")
+    absent = audit.coverage_report(raw, football.SOURCES, football.EXPECTED_HEADERS)
+    sections = [
+        table.withColumnRenamed("player_id", "item").withColumn("section", F.lit("player")),
+        missing.withColumn("section", F.lit("missing")),
+        absent.select(*GROUP, F.concat_ws(":", "source", "header").alias("item"), F.lit("absent").alias("section")),
+    ]
+    return stacked(sections).select(
+        "section", *GROUP, "item", "player", "nation", "position", "age", "teams", "minutes", "stats", "missing", "pct"
+    )
 
 
 def season_players(spark: SparkSession, root: str) -> DataFrame:
@@ -124,52 +138,67 @@ def write_csv(spark: SparkSession, root: str, path: str | None = None, null_toke
 
 def similar_players(spark: SparkSession, root: str) -> DataFrame:
     """The five most similar players of the same competition season for every player, by scaled statistics."""
-    group = ["competition_id", "season"]
-    players = cut_lineage(scaled_features(season_table(spark, root).select(*group, "player_id", "player", "stats"), group))
-    found = nearest_in_group(players, group, "player_id", "features", 5, "player")
+    players = cut_lineage(scaled_features(season_table(spark, root).select(*GROUP, "player_id", "player", "stats"), GROUP))
+    found = nearest_in_group(players, GROUP, "player_id", "features", 5, "player")
     return found.select(
-        *group, "player_id", F.col("similar_key").alias("similar_id"), F.col("similar_label").alias("similar_player"), "rank", "distance"
+        *GROUP, "player_id", F.col("similar_key").alias("similar_id"), F.col("similar_label").alias("similar_player"), "rank", "distance"
     )
 
 
+def _segments(season: DataFrame) -> GroupClusters:
+    features = scaled_features(season.select(*GROUP, "player_id", "stats"), GROUP)
+    return cluster_groups(features, GROUP, "player_id")
+
+
 def segment_players(spark: SparkSession, root: str) -> DataFrame:
     """Regular players of each competition season clustered on scaled statistics, with a 2-D map."""
-    from tallyframe.operators import segments
+    return _segments(season_table(spark, root)).rows.select(*GROUP, "player_id", "k", "cluster", "pc1", "pc2")
 
-    return segments.segment_players(season_table(spark, root))
 
+def segment_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Every cluster count tried per competition season: its sum of squares, silhouette and whether it was chosen."""
+    return _segments(season_table(spark, root)).sweep
 
-def segment_players_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Segments with their side outputs: profiles, the k sweep, first members and top scorers.
 
-    Profiles use unscaled, unimputed values; the top scorer of a cluster is
-    its highest summed goals ('stats:Gls'), missing last, ties by id.
+def segment_players_report(spark: SparkSession, root: str) -> DataFrame:
+    """Segments with their description in one table of three sections.
+
+    ``player`` has each player's cluster and place on the map, ``cluster`` the
+    size, mean statistics (neither filled nor scaled), first three members and
+    top scorer of each cluster, and ``sweep`` every cluster count tried.
     """
-    from tallyframe.operators import segments
-    from tallyframe.operators.ordering import top_k
-
-    table = season_table(spark, root).persist()
-    seg = segments.segment_players(table).persist()
-    group = ["competition_id", "season"]
-    joined = table.join(seg, [*group, "player_id"])
-    entries = joined.select(*group, "cluster", F.explode("stats").alias("statistic", "value"))
-    profile = entries.groupBy(*group, "cluster", "statistic").agg(F.avg("value").alias("mean"))
-    sizes = seg.groupBy(*group, "cluster").agg(F.count(F.lit(1)).alias("size"))
-    heads = top_k(seg.select(*group, "cluster", "player_id"), [*group, "cluster"], [F.col("player_id")], 3)
-    tops = top_k(
-        joined.select(*group, "cluster", "player_id", "player", F.col("stats")["stats:Gls"].alias("goals")),
-        [*group, "cluster"],
-        [F.col("goals").desc_nulls_last(), F.col("player_id")],
-        1,
+    table = cut_lineage(season_table(spark, root).select(*GROUP, "player_id", "stats"))
+    fit = _segments(table)
+    players = cut_lineage(fit.rows)
+    chosen = players.select(*GROUP, "k").distinct()
+    cluster = [*GROUP, "cluster"]
+
+    joined = players.select(*cluster, "player_id").join(table, [*GROUP, "player_id"])
+    goals = F.col("stats")["stats:Gls"]
+    sizes = joined.groupBy(*cluster).agg(
+        F.count("*").alias("size"), F.min_by("player_id", F.struct(goals.isNull(), -goals, "player_id")).alias("top_scorer")
+    )
+    heads = top_k(players.select(*cluster, "player_id"), cluster, [F.col("player_id")], 3)
+    heads = heads.groupBy(*cluster).agg(F.array_sort(F.collect_list("player_id")).alias("first_members"))
+    entries = joined.select(*cluster, F.explode("stats").alias("name", "value"))
+    known = entries.where("value IS NOT NULL").select(*GROUP, "name").distinct()
+    means = entries.groupBy(*cluster, "name").agg(F.avg("value").alias("mean"))
+    profile = sizes.select(*cluster).join(known, GROUP).join(means, [*cluster, "name"], "left")
+    profile = profile.groupBy(*cluster).agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("name", "mean")))).alias("profile"))
+    clusters = sizes.join(heads, cluster).join(profile, cluster, "left").join(chosen, GROUP)
+
+    sections = [
+        players.select(F.lit("player").alias("section"), *cluster, F.col("player_id").alias("item"), "k", "pc1", "pc2"),
+        clusters.select(
+            F.lit("cluster").alias("section"), *cluster, F.col("cluster").cast("string").alias("item"), "k", "size", "profile", "first_members", "top_scorer"
+        ),
+        fit.sweep.select(*GROUP, F.col("k").cast("string").alias("item"), "wcss", "silhouette")
+        .join(chosen, GROUP)
+        .withColumn("section", F.lit("sweep")),
+    ]
+    return stacked(sections).select(
+        "section", *GROUP, "item", "k", "cluster", "pc1", "pc2", "size", "profile", "first_members", "top_scorer", "wcss", "silhouette"
     )
-    return {
-        "segments": seg,
-        "sizes": sizes,
-        "profile": profile,
-        "sweep": segments.segment_sweep(table),
-        "first_members": heads,
-        "top_scorers": tops,
-    }
 
 
 # --- the same results restated in DuckDB SQL, for tests ---------------------------------
@@ -280,13 +309,6 @@ FROM season s LEFT JOIN m USING (competition_id, season, player_id)
 """
 
 
-def segment_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Per competition season and k: within-cluster sum of squares and mean silhouette, with the chosen k."""
-    from tallyframe.operators import segments
-
-    return segments.segment_sweep(season_table(spark, root))
-
-
 def season_table_to_parquet(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the season table as Parquet partitioned by competition and season; returns it read back."""
     rollup.write_season_table(season_table(spark, root), path)

@@ -16,7 +16,9 @@ from tallyframe.functions.numbers import parse_decimal, parse_money
 from tallyframe.functions.text import country_code as country_code_col
 from tallyframe.functions.text import null_tokens, trim_ws
 from tallyframe.operators import audit, features, ranking, regression
+from tallyframe.operators.ordering import stacked
 from tallyframe.plans import sqlparts as Q
+from tallyframe.session import cut_lineage
 from tallyframe.sources.tables import read_table
 
 TEXT_COLUMNS = ("player", "nation", "team", "position", "age", "value")
@@ -155,17 +157,36 @@ def value_model(spark: SparkSession, root: str) -> DataFrame:
     return fit.predictions.select("row_no", "actual", "predicted")
 
 
-def value_model_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The value model and its side outputs: metrics, importances, fit chart data, value kinds."""
+def value_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """One fitted value forest in five sections.
+
+    ``prediction`` has actual and predicted values of the test rows and
+    ``range`` the lowest and highest actual one, in millions; ``metric`` their
+    mean squared error and R² in full units; ``importance`` the features by
+    rank, and ``kind`` how many raw values are missing, numeric or text.
+    """
     fit = fit_value_model(spark, root)
-    preds = fit.predictions.persist()
-    return {
-        "predictions": preds,
-        "metrics": regression.regression_metrics(preds),
-        "importance": regression.feature_importance(fit, ["age", "nation", "team", "position"]),
-        "chart": regression.actual_vs_predicted(preds, "row_no"),
-        "value_kinds": audit.value_kind_counts(_values(spark, root), "value"),
-    }
+    predicted = cut_lineage(fit.predictions)
+    metrics = regression.regression_metrics(predicted)
+    pairs = regression.actual_vs_predicted(predicted, "row_no")
+    ends = pairs.agg(F.min("actual_m").alias("lowest"), F.max("actual_m").alias("highest"))
+    importance = regression.feature_importance(fit, ["age", "nation", "team", "position"])
+    kinds = audit.value_kind_counts(_values(spark, root), "value")
+
+    def section(df: DataFrame, name: str, item: str, **columns: str) -> DataFrame:
+        return df.select(F.lit(name).alias("section"), F.col(item).cast("string").alias("item"), *(F.col(c).alias(n) for n, c in columns.items()))
+
+    def turned(df: DataFrame, *names: str) -> DataFrame:
+        return df.unpivot([], list(names), "item", "value")
+
+    sections = [
+        section(pairs, "prediction", "row_no", actual="actual_m", predicted="predicted_m"),
+        section(turned(ends, "lowest", "highest"), "range", "item", value="value"),
+        section(turned(metrics, "mse", "r2"), "metric", "item", value="value"),
+        section(importance, "importance", "feature", value="importance", rank="rank"),
+        section(kinds.withColumn("n", F.col("n").cast("double")), "kind", "kind", value="n"),
+    ]
+    return stacked(sections).select("section", "item", "actual", "predicted", "value", "rank")
 
 
 def forest_predict(spark: SparkSession, root: str) -> DataFrame:
