@@ -8,8 +8,8 @@ longer phrase around it.  Stripes are kept as rows of (prefix, next word,
 count), so the stripe of a very frequent word is spread over many tasks.
 
 A phrase can only be frequent if all its words and word pairs are.  So words
-are counted first, then pairs of frequent words, and stripes are made only
-where all pairs are frequent.  What is frequent is looked up in bit arrays of
+are counted first, then pairs of frequent words, then longer phrases of
+frequent pairs, and stripes are made of what is left.  What is frequent is looked up in bit arrays of
 a fixed size: with more phrases than fit, some infrequent ones are counted too
 and dropped afterwards, so results do not depend on that size.
 """
@@ -31,6 +31,8 @@ from tallyframe.session import ship_package
 MOST_WORDS = 4
 #: Bits of the array that marks frequent words or pairs: 32 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 28
+#: Phrases are first counted by so many bits of their id.  Rare ones that share them only make some extra work.
+COUNTED_BITS = (1 << 40) - 1
 NO_LANGUAGE = "und"
 
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -65,6 +67,21 @@ class _Words:
         piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int64)[self.starts] if len(hashes) else self.starts
         self.joined = (piece[1:] == piece[:-1]) & (self.row[1:] == self.row[:-1])
 
+    def phrases(self, is_pair: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Size, ids, prefixes and last words of all phrases in which every two neighbours are a frequent pair."""
+        at = np.flatnonzero(self.joined)
+        prefix = self.ids[at]
+        known = is_pair(_extend(prefix, self.ids[at + 1]))
+        at, prefix = at[known], prefix[known]
+        begins_pair = np.zeros(len(self.ids) + MOST_WORDS, dtype=bool)
+        begins_pair[at] = True
+        for size in range(2, MOST_WORDS + 1):
+            following = self.ids[at + size - 1]
+            phrase = _extend(prefix, following)
+            yield size, phrase, prefix, following
+            longer = begins_pair[at + size - 1]
+            at, prefix = at[longer], phrase[longer]
+
     def texts(self, at: np.ndarray) -> pa.Array:
         """The words at the given positions as strings."""
         gaps = np.append(np.flatnonzero((self.data == 0x20) | (self.data == 0x09)), len(self.data))
@@ -98,9 +115,22 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 
 def _count_words(words: _Words, langs: pa.Array) -> pa.RecordBatch:
-    ids, at, counts = np.unique(words.ids, return_index=True, return_counts=True)
-    columns = [langs.take(pa.array(words.row[at])), words.texts(at), _longs(ids), pa.array(counts)]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "word", "id", "n"])
+    _, at, counts = np.unique(words.ids, return_index=True, return_counts=True)
+    columns = [langs.take(pa.array(words.row[at])), words.texts(at), pa.array(counts)]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n"])
+
+
+def _with_ids(words: DataFrame) -> DataFrame:
+    """Counted words with their ids, which are not moved while counting."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                for first, end, data, offsets in text_slices(batch.column(1)):
+                    ids = mix(word_hashes(data, offsets)[0] + _language_seeds(batch.column(0).slice(first, end - first)))
+                    yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, _longs(ids)], names=["lang", "word", "n", "id"])
+
+    return words.select("lang", "word", "n").mapInArrow(read, "lang string, word string, n long, id long")
 
 
 def _frequent_bits(ids: DataFrame) -> np.ndarray:
@@ -123,48 +153,63 @@ def phrase_counts(df: DataFrame, least: int, lang: str = "lang", text: str = "te
     The first table has ``lang``, ``words`` (how many), ``phrase`` and ``a``
     (how often); the second ``lang`` and ``n``, all its word occurrences.
     """
-    spark = df.sparkSession
-    counted = _read(df, lang, text, _count_words, "lang string, word string, id long, n long")
-    words = stored(counted.groupBy("lang", "word", "id").agg(F.sum("n").alias("n")), "words")
+    counted = _read(df, lang, text, _count_words, "lang string, word string, n long")
+    words = stored(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = words.where(F.col("n") >= least)
-    word_bits = spark.sparkContext.broadcast(_frequent_bits(frequent))
+    frequent = stored(_with_ids(words.where(F.col("n") >= least)), "frequent-words")
+
+    def share(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+        """A test, for use in tasks, whether ids are among ``ids``; some others pass, too."""
+        bits = df.sparkSession.sparkContext.broadcast(_frequent_bits(ids))
+        return lambda asked: _is_set(bits.value, asked)
+
+    def count(ids: np.ndarray) -> pa.RecordBatch:
+        chosen, counts = np.unique(ids & np.uint64(COUNTED_BITS), return_counts=True)
+        return pa.RecordBatch.from_arrays([_longs(chosen), pa.array(counts)], names=["id", "n"])
+
+    def frequent_ids(found: Callable[[_Words, pa.Array], pa.RecordBatch]) -> DataFrame:
+        counted = _read(df, lang, text, found, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+        return counted.where(F.col("n") >= least).select("id")
+
+    is_word = share(frequent)
 
     def count_pairs(found: _Words, _: pa.Array) -> pa.RecordBatch:
-        known = _is_set(word_bits.value, found.ids)
+        known = is_word(found.ids)
         at = np.flatnonzero(found.joined & known[1:] & known[:-1])
-        ids, counts = np.unique(_extend(found.ids[at], found.ids[at + 1]), return_counts=True)
-        return pa.RecordBatch.from_arrays([_longs(ids), pa.array(counts)], names=["id", "n"])
+        return count(_extend(found.ids[at], found.ids[at + 1]))
+
+    is_pair = share(frequent_ids(count_pairs))
 
-    pairs = _read(df, lang, text, count_pairs, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    pair_bits = spark.sparkContext.broadcast(_frequent_bits(pairs.where(F.col("n") >= least)))
+    def count_longer(found: _Words, _: pa.Array) -> pa.RecordBatch:
+        return count(np.concatenate([phrase for size, phrase, _, _ in found.phrases(is_pair) if size > 2]))
+
+    is_longer = share(frequent_ids(count_longer))
 
     def make_stripes(found: _Words, _: pa.Array) -> pa.RecordBatch:
-        ids = found.ids
-        at = np.flatnonzero(found.joined)
-        at = at[_is_set(pair_bits.value, _extend(ids[at], ids[at + 1]))]
-        is_pair = np.zeros(len(ids) + MOST_WORDS, dtype=bool)
-        is_pair[at] = True
-        prefix, parts = ids[at], []
-        for size in range(2, MOST_WORDS + 1):
-            phrase = _extend(prefix, ids[at + size - 1])
-            chosen, first, counts = np.unique(phrase, return_index=True, return_counts=True)
-            parts.append((np.full(len(chosen), size, np.int32), chosen, prefix[first], ids[at + size - 1][first], counts))
-            longer = is_pair[at + size - 1]
-            at, prefix = at[longer], phrase[longer]
-        sizes, phrases, prefixes, following, counts = (np.concatenate(p) for p in zip(*parts))
-        columns = [pa.array(sizes), _longs(phrases), _longs(prefixes), _longs(following), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, names=["words", "id", "prefix", "next", "a"])
+        parts = []
+        for size, phrase, prefix, following in found.phrases(is_pair):
+            if size > 2:
+                known = is_longer(phrase)
+                phrase, prefix, following = phrase[known], prefix[known], following[known]
+            _, first, counts = np.unique(phrase, return_index=True, return_counts=True)
+            parts.append((prefix[first], following[first], counts))
+        prefixes, following, counts = (np.concatenate(p) for p in zip(*parts))
+        return pa.RecordBatch.from_arrays([_longs(prefixes), _longs(following), pa.array(counts)], names=["prefix", "next", "a"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix, following = (np.asarray(batch.column(k)).view(np.uint64) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, _longs(_extend(prefix, following))], names=["prefix", "next", "a", "id"])
 
-    entries = _read(df, lang, text, make_stripes, "words int, id long, prefix long, next long, a long")
-    merged = entries.groupBy("words", "id", "prefix", "next").agg(F.sum("a").alias("a"))
-    stripes = stored(merged.where(F.col("a") >= least), "stripes")
+    entries = _read(df, lang, text, make_stripes, "prefix long, next long, a long")
+    merged = entries.groupBy("prefix", "next").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    stripes = stored(merged.mapInArrow(name, "prefix long, next long, a long, id long"), "stripes")
 
     single = frequent.select("lang", F.lit(1).alias("words"), F.col("word").alias("phrase"), F.col("n").alias("a"), "id")
     following = single.select(F.col("id").alias("next"), F.col("phrase").alias("last"))
     found = shorter = single
     for size in range(2, MOST_WORDS + 1):
-        entry = stripes.where(F.col("words") == size).join(following, "next")
+        entry = stripes.select("*", F.lit(size).alias("words")).join(following, "next")
         entry = entry.join(shorter.select("lang", "phrase", F.col("id").alias("prefix")), "prefix")
         shorter = entry.select("lang", "words", F.concat_ws(" ", "phrase", "last").alias("phrase"), "a", "id")
         found = found.unionByName(shorter)
