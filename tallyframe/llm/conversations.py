@@ -136,10 +136,10 @@ def repair_conversations(
     """
     ship_package(df.sparkSession)
     own = F.struct(F.col(f"`{turn}`").cast("long").alias("turn"), *(F.coalesce(f"`{c}`", F.lit(" ")).alias(n) for c, n in ((role, "role"), (text, "text"))))
-    number = F.col(f"`{turn}`").cast("long")
-    # Kept apart from the turns so that numbers are compared exactly and nulls ignored.
-    gaps = F.coalesce(F.max(number) - F.min(number) + 1 - F.count_distinct(number), F.lit(0)).alias("gaps")
-    grouped = df.groupBy(F.col(f"`{conversation}`").alias("id")).agg(gaps, F.array_sort(F.collect_list(own)).alias("turns"))
+    numbers = F.filter("turns.turn", lambda n: n.isNotNull())
+    gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(F.array_distinct(numbers)), F.lit(0)).alias("gaps")
+    grouped = df.groupBy(F.col(f"`{conversation}`").alias("id")).agg(F.array_sort(F.collect_list(own)).alias("turns"))
+    grouped = grouped.select("id", gaps, "turns")
     id_type = df.schema[conversation].dataType
     schema = T.StructType(
         [T.StructField(conversation, id_type), *(T.StructField(c, T.LongType()) for c in COUNTS), T.StructField("audit", T.StringType()), T.StructField("turns", TURNS)]
