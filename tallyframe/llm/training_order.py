@@ -59,7 +59,7 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def pack_sequences(df: DataFrame, ranks: dict[bytes, int], length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Packed sequences: ``part`` and ``at`` (their place), ``tokens`` as bytes, ``n_tokens``, ``doc_ids``.
+    """Packed sequences: ``part`` and ``at`` (their place), ``tokens`` as compressed bytes, ``n_tokens``, ``doc_ids``.
 
     Each input split is packed on its own; only its last sequence is filled up
     with end-of-text ids, and ``n_tokens`` is the count before that.  Null and
@@ -91,7 +91,7 @@ def pack_sequences(df: DataFrame, ranks: dict[bytes, int], length: int, doc_id:
                 [
                     pa.array([part] * full, pa.int32()),
                     pa.array(range(at, at + full), pa.int64()),
-                    pa.array([row.tobytes() for row in block.reshape(full, length)], pa.binary()),
+                    pa.array([pa.compress(row.tobytes(), codec="zstd", asbytes=True) for row in block.reshape(full, length)], pa.binary()),
                     pa.array(counts, pa.int32()),
                     pa.array(owners, pa.list_(pa.int64())),
                 ],
@@ -145,8 +145,16 @@ def write_training_order(
         kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in columns)
         return rows.mapInArrow(slots, f"slot long, {kinds}").withColumn("shard", F.expr(f"slot div {per_shard}"))
 
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = length * layout.width
+        for batch in batches:
+            tokens = [pa.decompress(t.as_buffer(), size, codec="zstd", asbytes=True) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), batch.column(1)], names=["tokens", "shard"])
+
+    # Sequences stay compressed until they are written, on disk and between tasks.
     shards = max(1, -(-total // per_shard))
     ordered = number(packed, "tokens").repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+    ordered = ordered.select("tokens", "shard").mapInArrow(unpack, "tokens binary, shard long")
     ordered.select(F.col("tokens").cast("string"), "shard").write.partitionBy("shard").text(path)
     offset = F.expr(f"slot % {per_shard}") * layout.stride
     manifest = number(packed, "n_tokens", "doc_ids").select("slot", "shard", offset.alias("byte_offset"), "n_tokens", "doc_ids")
