@@ -1,9 +1,12 @@
 """Bigram language model whose counts live in log-frequency Bloom filters.
 
 Training counts all tokens and token pairs.  A pair's count is kept only as a
-level, one more than its rounded-down logarithm: the pair is entered in a Bloom filter once
-for each level up to its own, and read back by asking for level after level
-until one is missing.  Filters never forget, and seldom invent, a count.
+level on a scale of half powers of two: the pair is entered in a Bloom filter
+once for each level up to its own, and read back by asking for level after
+level until one is missing.  A level stands for the lowest count it covers, so
+no probability is above one.  Filters never forget, and seldom invent, a
+count; levels above the first are asked for twice as often, and a pair never
+counts more often than its second token.
 
 With Dirichlet smoothing the probability of a token after another is
 
@@ -75,27 +78,25 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(tokens[:-1] * _STEP + mix(tokens[1:]))
 
 
+#: The lowest count of each level: 1, 2, 3, 4, 6, 8, 12, ...; level 0 is a pair that was never seen.
+_LOWEST = np.concatenate([[0, 1], np.stack([2 << np.arange(60), 3 << np.arange(60)], axis=1).ravel()])
+
+
 def _levels(counts: np.ndarray) -> np.ndarray:
-    return np.floor(np.log2(counts)).astype(np.int64) + 1
+    return np.searchsorted(_LOWEST, counts, side="right") - 1
 
 
-def _mean_of_level() -> np.ndarray:
-    """The count a level stands for: none, exactly one, then means; pair counts thin out with their square."""
-    low = 2.0 ** (np.arange(64) - 1)
-    means = low * 2 * math.log(2)
-    means[:2] = 0, 1
-    return means
+def _seeds(pairs: np.ndarray, level: int) -> np.ndarray:
+    return mix(pairs + np.uint64(level * int(_STEP) % (1 << 64)))
 
 
-_MEANS = _mean_of_level()
+def _positions(seeds: np.ndarray, probe: int) -> np.ndarray:
+    """Bit positions within a segment that one probe sets or asks for."""
+    return ((seeds & np.uint64(0xFFFFFFFF)) + np.uint64(probe) * ((seeds >> np.uint64(32)) | np.uint64(1))) % np.uint64(_SEGMENT_BITS)
 
 
-def _positions(pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Bit positions within a segment that stand for ``pairs`` at ``level``."""
-    seed = mix(pairs + np.uint64(level * int(_STEP) % (1 << 64)))
-    low, high = seed & np.uint64(0xFFFFFFFF), (seed >> np.uint64(32)) | np.uint64(1)
-    for k in range(PROBES):
-        yield (low + np.uint64(k) * high) % np.uint64(_SEGMENT_BITS)
+def _probes(level: int) -> range:
+    return range(PROBES if level == 1 else 2 * PROBES)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -108,7 +109,7 @@ def count_tokens_and_pairs(df: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), most_bytes=8_000_000):
+            for _, _, data, offsets in text_slices(batch.column(0)):
                 tokens, _ = _tokens(data, offsets)
                 single, n = np.unique(tokens[1:], return_counts=True)
                 yield pa.RecordBatch.from_arrays([_signed(single), pa.nulls(len(n), pa.int64()), pa.array(n)], names=["token", "pair", "n"])
@@ -122,11 +123,12 @@ def count_tokens_and_pairs(df: DataFrame, text: str = "text") -> DataFrame:
 def train(df: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> LanguageModel:
     """Train on every text of ``df``; null texts count as empty, repeated rows count each time."""
     counts = stored(count_tokens_and_pairs(df, text), "counts")
-    level = F.floor(F.log2("n")) + 1
+    # About as many entries as levels: two to each doubling.
+    room = 1 + 2 * F.floor(F.log2("n"))
     sums = counts.agg(
         F.count_if(F.col("pair").isNull()).alias("vocabulary"),
         F.coalesce(F.sum(F.when(F.col("pair").isNull(), F.col("n"))), F.lit(0)).alias("tokens"),
-        F.coalesce(F.sum(F.when(F.col("pair").isNotNull(), level)), F.lit(0)).alias("entries"),
+        F.coalesce(F.sum(F.when(F.col("pair").isNotNull(), room)), F.lit(0)).alias("entries"),
     ).first()
     filter_bits = sums["entries"] * BITS_PER_ENTRY
     parts = max(1, math.ceil((sums["vocabulary"] * 16 + filter_bits / 8) / part_bytes))
@@ -143,8 +145,9 @@ def train(df: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> La
                 if len(rows):
                     own = bits.setdefault(divmod(int(place[rows[0]]), part_segments), np.zeros(_SEGMENT_BITS, dtype=bool))
                     for at in range(1, int(levels[rows].max()) + 1):
-                        for position in _positions(pairs[rows[levels[rows] >= at]], at):
-                            own[position] = True
+                        seeds = _seeds(pairs[rows[levels[rows] >= at]], at)
+                        for probe in _probes(at):
+                            own[_positions(seeds, probe)] = True
         for (number, segment), own in bits.items():
             packed = pa.array([np.packbits(own, bitorder="little").tobytes()], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([segment], pa.int32()), packed], names=["part", "segment", "bits"])
@@ -177,14 +180,15 @@ class _Part(NamedTuple):
         first_byte = np.mod(pairs.view(np.int64), self.segments) * (_SEGMENT_BITS // 8)
         asked, level = np.arange(len(pairs)), 1
         while len(asked):
-            there = np.ones(len(asked), dtype=bool)
-            for position in _positions(pairs[asked], level):
-                at = position.astype(np.int64)
-                there &= (self.bits[first_byte[asked] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1
-            asked = asked[there]
+            seeds = _seeds(pairs[asked], level)
+            for probe in _probes(level):
+                # Most pairs that are missing fail one of the first probes.
+                at = _positions(seeds, probe).astype(np.int64)
+                there = (self.bits[first_byte[asked] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1
+                asked, seeds = asked[there], seeds[there]
             levels[asked] = level
             level += 1
-        return _MEANS[levels]
+        return _LOWEST[levels]
 
 
 def _load_part(model: LanguageModel, number: int) -> _Part:
@@ -197,6 +201,7 @@ def _load_part(model: LanguageModel, number: int) -> _Part:
     return _Part(number, tokens[order], counts[order], bits, model.part_segments)
 
 
+_ROW = "language model row"
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -220,7 +225,7 @@ def _add_part(df: DataFrame, model: LanguageModel, number: int, text: str) -> Da
                 own = np.mod((tokens & np.uint64(_PART_BITS)).view(np.int64), parts) == part.number
                 base = (counts + 1) / mass
                 distinct, which = np.unique(_pairs(tokens), return_inverse=True)
-                seen = part.pair_counts(distinct)[which]
+                seen = np.minimum(part.pair_counts(distinct)[which], counts[1:])
                 above = np.where(own[1:], np.log10(seen + STRENGTH * base[1:]), 0)
                 below = np.where(own[:-1], np.log10(counts[:-1] + STRENGTH), 0)
                 terms = (own[1:], own[1:] & (counts[1:] > 0), np.where(own[1:], np.log10(base[1:]), 0), above - below)
@@ -240,8 +245,9 @@ def score(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """
     df = df.drop(*_SUMS)
     if model.parts == 1:
-        return _add_part(df, model, 0, text)
-    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()), "texts")
+        return _add_part(df, model, 0, text).withColumn("score", F.least("score", F.lit(0.0)))
+    rows = stored(df.withColumn(_ROW, F.monotonically_increasing_id()), "texts")
     passes = [stored(_add_part(rows, model, number, text), "scores") for number in range(model.parts)]
+    sums = [F.sum(c).alias(c) for c in _SUMS[:-1]] + [F.least(F.sum("score"), F.lit(0.0)).alias("score")]
     others = [F.any_value(f"`{c}`").alias(c) for c in df.columns if c != text]
-    return reduce(DataFrame.unionByName, passes).groupBy("_row").agg(*others, *(F.sum(c).alias(c) for c in _SUMS)).drop("_row")
+    return reduce(DataFrame.unionByName, passes).groupBy(_ROW).agg(*others, *sums).drop(_ROW)

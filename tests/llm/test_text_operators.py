@@ -246,3 +246,15 @@ def test_quality_agrees_with_stored_labels(spark, sf001):
     right = sum((r.score >= 0.5) == (r.quality == 1) for r in scored)
     assert right >= 0.95 * len(scored)
     assert quality.train(docs.limit(0)) is None
+
+
+def test_probabilities_never_exceed_one(spark):
+    rows = [(0, "a b " * 9000), (1, "a b " * 40), (2, "b c"), (3, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = Counter(t for _, text in rows for t in [*(text or "").split(), None])
+    total, distinct = counts.total(), len(counts)
+    for r in language_model.score(df, language_model.train(df)).collect():
+        own = [*(rows[r.doc_id][1] or "").split(), None]
+        assert r.score <= 0
+        assert (r.n_tokens, r.n_known) == (len(own), len(own))
+        assert np.isclose(r.base_score, sum(np.log10((counts[t] + 1) / (total + distinct + 1)) for t in own))
