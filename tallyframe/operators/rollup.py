@@ -44,18 +44,20 @@ def is_averaged(header: Column) -> Column:
     return header.contains("%") | header.contains("/") | header.endswith("90") | (header == "Dist")
 
 
-def stat_entries(lines: DataFrame, sep: str = "#") -> DataFrame:
+def stat_entries(lines: DataFrame, sep: str = "#", carried: Sequence[str] = ()) -> DataFrame:
     """One row per (line, statistic): the statistic is 'source:H' or 'source:H#k'.
 
-    Identity headers and blank headers are left out.
+    Identity headers and blank headers are left out.  ``carried`` columns of
+    the line are kept.
     """
     zipped = F.arrays_zip(
         F.col("headers").alias("h"), numbered_headers("headers", sep).alias("n"), F.col("cells").alias("c")
     )
-    exploded = lines.select(*KEY, "source", F.explode(zipped).alias("e"))
+    exploded = lines.select(*KEY, *carried, "source", F.explode(zipped).alias("e"))
     header = F.col("e.h")
     return exploded.filter(~header.isin(*IDENTITY_HEADERS) & (trim_ws(header) != "")).select(
         *KEY,
+        *carried,
         F.concat(F.col("source"), F.lit(":"), F.col("e.n")).alias("stat"),
         number(F.col("e.c")).alias("value"),
         is_averaged(header).alias("averaged"),
@@ -138,6 +140,12 @@ def season_identity(lines: DataFrame, counted: Column | None = None) -> DataFram
     )
 
 
+def season_lines(stat_lines: DataFrame) -> DataFrame:
+    """Data lines that the season table is made of: with a complete key, from tables that have a Player header."""
+    lines = data_lines(stat_lines).filter(F.array_contains("headers", "Player"))
+    return lines.filter(F.col("competition_id").isNotNull() & F.col("season").isNotNull() & F.col("player_id").isNotNull())
+
+
 def season_table(stat_lines: DataFrame, min_minutes: int = 90) -> DataFrame:
     """One audited row per (competition, season, player) above ``min_minutes``.
 
@@ -155,8 +163,7 @@ def season_table(stat_lines: DataFrame, min_minutes: int = 90) -> DataFrame:
     stating it up front keeps the inferred filters from making the branches
     differ.
     """
-    lines = data_lines(stat_lines).filter(F.array_contains("headers", "Player"))
-    lines = lines.filter(F.col("competition_id").isNotNull() & F.col("season").isNotNull() & F.col("player_id").isNotNull())
+    lines = season_lines(stat_lines)
     general = F.col("source") == "stats"
     ident = season_identity(lines, general).filter(F.col("minutes") > min_minutes)
     squads = lines.select(*KEY, F.when(general, cell("Squad")).alias("squad"), line_order().alias("_ord"))
