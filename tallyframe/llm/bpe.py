@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,13 +54,18 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = RANK_FILE) -> dict[
 
 @functools.cache
 def code_point_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Class and hash value of every code point."""
+    """Class and hash value of every code point.
+
+    Classes depend on the Unicode version, so they are those that tiktoken's patterns see.
+    """
     points = np.array([p for p in range(_CODES) if not 0xD800 <= p < 0xE000], dtype="<u4")
     text = points.tobytes().decode("utf-32-le")
     classes = np.full(_CODES, _OTHER, dtype=np.uint8)
+    single = {bytes([b]): b for b in range(256)}
     for kind, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+")):
-        for found in regex.finditer(pattern, text):
-            classes[points[found.start() : found.end()]] = kind
+        # With one token per byte, the ids of a text are the bytes of all that the pattern matches.
+        matched = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single, special_tokens={}).encode_ordinary(text)
+        classes[np.frombuffer(bytes(matched).decode().encode("utf-32-le"), dtype="<u4")] = kind
     return classes, mix(np.arange(1, _CODES + 1, dtype=np.uint64) * np.uint64(_UP))
 
 

@@ -7,7 +7,7 @@ Every stretch of a document that is as long as a benchmark item gets a SimHash
 fingerprint of its words.  An index over 8-bit blocks of the items'
 fingerprints gives all items within RADIUS bits: when two fingerprints differ
 in at most 23 of 64 bits, one of their 8 blocks differs in at most two bits.
-The candidates are then compared exactly: similarity is the sum of the smaller
+Candidates without a shingle in common are dropped, the rest compared exactly: similarity is the sum of the smaller
 over the sum of the larger counts of five-word shingles.
 
 Stretches that hold too few shingles of the benchmark to reach the similarity
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.llm.words import shingle_hashes, text_slices, without_signs, word_hashes
+from tallyframe.llm.columns import unused_name
+from tallyframe.llm.words import mix, shingle_hashes, text_slices, without_signs, word_hashes
 from tallyframe.session import ship_package
 
 SHINGLE = 5
@@ -34,37 +35,55 @@ LEAST_SIMILARITY = 0.8
 RADIUS = 23
 #: Benchmark text sent to the workers at a time; a longer benchmark takes more passes over the documents.
 MOST_BENCHMARK_BYTES = 32_000_000
+#: Pairs of a window and an item that are looked at together, to bound memory.
+MOST_PAIRS = 2_000_000
 _BLOCKS = 8
 
 
-def fingerprints(windows: np.ndarray) -> np.ndarray:
-    """SimHash of each row of word hashes: bit by bit, the majority of its words."""
-    bits = np.unpackbits(np.ascontiguousarray(windows).view(np.uint8).reshape(*windows.shape, 8), axis=-1)
-    return np.packbits(bits.sum(axis=1, dtype=np.int32) * 2 > windows.shape[1], axis=-1)
+def fingerprints(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of the ``size`` words from each of ``starts`` on: bit by bit, the majority of the words."""
+    parts = []
+    for first in range(0, len(starts), MOST_PAIRS // 64):
+        at = starts[first : first + MOST_PAIRS // 64]
+        ones = np.zeros((len(at), 64), dtype=np.int32)
+        for k in range(size):
+            ones += np.unpackbits(words[at + k].view(np.uint8).reshape(-1, 8), axis=1)
+        parts.append(np.packbits(ones * 2 > size, axis=1))
+    return np.concatenate(parts)
 
 
 class _SameLength:
-    """All items of one length and the index over their fingerprints' blocks."""
+    """All items of one length and the index over their fingerprints' blocks.
+
+    For each block and each of its 256 values the index holds, as a row of
+    bits, the items whose own block differs in at most two bits.
+    """
 
     def __init__(self, items: list[int], words: list[np.ndarray], counts: list[Counter]):
-        self.items, self.counts = np.array(items), counts
-        self.prints = fingerprints(np.stack(words))
-        near = np.flatnonzero(np.bitwise_count(np.arange(256)) <= 2).astype(np.uint8)
-        keys = (self.prints[:, :, None] ^ near) + 256 * np.arange(_BLOCKS)[None, :, None]
-        owner = np.broadcast_to(np.arange(len(items))[:, None, None], keys.shape).ravel()
-        order = np.argsort(keys.ravel(), kind="stable")
-        self.owner, self.firsts = owner[order], np.searchsorted(keys.ravel()[order], np.arange(256 * _BLOCKS + 1))
-
-    def candidates(self, prints: np.ndarray) -> np.ndarray:
-        """Pairs (window, item) of fingerprints within RADIUS bits."""
-        keys = (prints + 256 * np.arange(_BLOCKS)).ravel()
-        counts = self.firsts[keys + 1] - self.firsts[keys]
-        begin = np.repeat(self.firsts[keys] - (np.cumsum(counts) - counts), counts)
-        items = self.owner[begin + np.arange(counts.sum())]
-        windows = np.repeat(np.repeat(np.arange(len(prints)), _BLOCKS), counts)
-        pairs = np.unique(np.stack([windows, items], axis=1), axis=0)
-        apart = np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[pairs[:, 1]]).sum(axis=1)
-        return pairs[apart <= RADIUS]
+        self.items, self.counts, size = np.array(items), counts, len(words[0])
+        self.prints = fingerprints(np.concatenate(words), np.arange(len(items)) * size, size)
+        apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= 2
+        self.near = [np.packbits(apart[:, self.prints[:, block]], axis=1) for block in range(_BLOCKS)]
+        own = [np.fromiter(c, np.uint64, len(c)) for c in counts]
+        self.known = np.sort(_item_keys(np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])))
+
+    def candidates(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and items whose fingerprints are within RADIUS bits."""
+        some = self.near[0][prints[:, 0]]
+        for block in range(1, _BLOCKS):
+            some |= self.near[block][prints[:, block]]
+        windows, items = np.nonzero(np.unpackbits(some, axis=1, count=len(self.items)))
+        apart = np.bitwise_count(prints.view(np.uint64).ravel()[windows] ^ self.prints.view(np.uint64).ravel()[items])
+        return windows[apart <= RADIUS], items[apart <= RADIUS]
+
+    def holds(self, items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        """Whether each item has the shingle beside it."""
+        keys = _item_keys(shingles, items)
+        return self.known[np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)] == keys
+
+
+def _item_keys(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
+    return mix(shingles ^ mix(items.astype(np.uint64) + np.uint64(1)))
 
 
 class BenchmarkIndex:
@@ -103,18 +122,37 @@ class BenchmarkIndex:
                 starts = np.flatnonzero(own_known[runs:] - own_known[:-runs] >= need)
                 if not len(starts):
                     continue
-                prints = fingerprints(own[starts[:, None] + np.arange(size)])
-                for window, item in items.candidates(prints).tolist():
-                    start = int(starts[window])
-                    here = Counter(shingles[firsts[text] + start : firsts[text] + start + runs].tolist())
+                own_shingles = shingles[firsts[text] : firsts[text + 1]]
+                for window, item in self._likely(items, own, own_shingles, starts, size, length):
+                    here = Counter(own_shingles[window : window + runs].tolist())
                     there = items.counts[item]
                     shared = (here & there).total()
                     similarity = shared / (here.total() + there.total() - shared)
                     key = (int(text), int(items.items[item]))
                     if similarity >= self.least and (key not in found or similarity > found[key][0]):
-                        found[key] = (similarity, start, size)
+                        found[key] = (similarity, window, size)
         return found
 
+    def _likely(
+        self, items: _SameLength, words: np.ndarray, shingles: np.ndarray, starts: np.ndarray, size: int, length: int
+    ) -> Iterator[tuple[int, int]]:
+        """First words of windows, and items, with near fingerprints and any shingle in common where they need one.
+
+        Works through a bounded number of pairs at a time.
+        """
+        runs, wanted = size - SHINGLE + 1, length - SHINGLE + 1
+        # A similar item lacks at most so many of a window's shingles; of one more, it has at least one.
+        spare = int(runs - self.least / (1 + self.least) * (runs + wanted) + 1e-9)
+        step = max(1, MOST_PAIRS // len(items.items))
+        for first in range(0, len(starts), step):
+            at = starts[first : first + step]
+            windows, near = items.candidates(fingerprints(words, at, size))
+            common = np.zeros(len(windows), dtype=bool)
+            for k in range(min(spare + 1, runs)):
+                left = np.flatnonzero(~common)
+                common[left] = items.holds(near[left], shingles[at[windows[left]] + k])
+            yield from zip(at[windows[common]].tolist(), near[common].tolist())
+
 
 def mark_leaks(
     df: DataFrame, benchmark: DataFrame, least: float = LEAST_SIMILARITY, text: str = "text", item_id: str = "item_id", into: str = "leaks"
@@ -142,8 +180,8 @@ def mark_leaks(
 
 
 def _marked(df: DataFrame, shared, least: float, text: str, into: str, kind: T.DataType) -> DataFrame:
-    columns = df.columns
-    schema = T.StructType([*df.schema.fields, T.StructField("_found", kind)])
+    columns, new = df.columns, unused_name(df, "_found")
+    schema = T.StructType([*df.schema.fields, T.StructField(new, kind)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = shared.value
@@ -155,7 +193,7 @@ def _marked(df: DataFrame, shared, least: float, text: str, into: str, kind: T.D
                 for (row, item), (similarity, start, size) in sorted(index.find(data, offsets).items()):
                     leak = {"item_id": ids[item], "similarity": similarity, "first_word": start, "words": size}
                     rows[first + row] = [*(rows[first + row] or []), leak]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, arrow)], names=[*columns, "_found"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, arrow)], names=[*columns, new])
 
-    both = F.when(F.col(into).isNull(), F.col("_found")).when(F.col("_found").isNull(), F.col(into))
-    return df.mapInArrow(scan, schema).withColumn(into, both.otherwise(F.concat(into, "_found"))).drop("_found")
+    both = F.when(F.col(into).isNull(), F.col(new)).when(F.col(new).isNull(), F.col(into))
+    return df.mapInArrow(scan, schema).withColumn(into, both.otherwise(F.concat(into, new))).drop(new)

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.columns import unused_name
 from tallyframe.llm.components import connected_components
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,23 +59,45 @@ def page_key(url: Column) -> Column:
     return F.xxhash64(host_of(url), F.regexp_replace(path_of(url), r"/+$", ""), F.coalesce(query, F.lit("")))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """``target``, a link found on the page ``url``, as a full URL.
+
+    Takes full links, and those relative to the scheme (``//host/a``), the host
+    (``/a``), the page's folder (``a``, ``../a``) or the page itself (``?a``).
+    """
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    own, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)", 1))
+    steps = F.split(F.when(own.startswith("/"), own).otherwise(F.concat(folder, own)), "/")
+
+    def walk(path: Column, step: Column) -> Column:
+        up = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1)))
+        return F.when(step == "..", up).when(step == ".", path).otherwise(F.concat(path, F.array(step)))
+
+    path = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(own == "", F.concat(site, path_of(url), rest))
+        .otherwise(F.concat(site, path, rest))
+    )
+
+
 def link_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Redirect and canonical-link edges that stored pages declare: ``from_url``, ``to_url``.
 
-    Reads the first canonical link and the first refresh of each page.
-    Targets that start with ``/`` are taken on the page's own host; other
-    relative ones are left out.
+    Reads the first canonical link and the first refresh of each page;
+    relative targets are resolved against the page's URL.  Pages without a URL
+    or with one that has no ``://`` declare nothing.
     """
     tag = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     canonical = F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
     redirect = F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
-    targets = pages.select(F.col(url).alias("from_url"), site.alias("site"), F.explode(F.array(canonical, redirect)).alias("to"))
-    full = F.when(F.col("to").startswith("/"), F.concat("site", "to")).otherwise(F.col("to"))
-    return targets.where("from_url IS NOT NULL AND to <> ''").select("from_url", full.alias("to_url")).where(
-        F.col("to_url").contains("://")
-    )
+    targets = pages.select(F.col(url).alias("from_url"), F.explode(F.array(canonical, redirect)).alias("to"))
+    targets = targets.where(F.col("from_url").contains("://") & (F.col("to") != ""))
+    full = resolved(F.replace("to", F.lit("&amp;"), F.lit("&")), F.col("from_url"))
+    return targets.select("from_url", full.alias("to_url")).where(F.col("to_url").contains("://"))
 
 
 def judge_urls(urls: DataFrame, edges: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -89,37 +112,38 @@ def judge_urls(urls: DataFrame, edges: DataFrame, rules: Sequence[Rule], url: st
     """
     added = ("host", "path", "rule", "verdict", "decided_by")
     urls = urls.drop(*(c for c in added if c != url))
+    fit, page, says = (unused_name(urls, name) for name in ("_fit", "_page", "_says"))
     host, path = host_of(F.col(url)), path_of(F.col(url))
     known = F.col(url).contains("://")
     judged = urls.withColumns({"host": host, "path": path}).withColumns(
-        {"_fit": matching_rule(F.col("host"), F.col("path"), rules), "_page": F.when(known, page_key(F.col(url)))}
+        {fit: matching_rule(F.col("host"), F.col("path"), rules), page: F.when(known, page_key(F.col(url)))}
     )
 
     ends = edges.select(page_key(F.col("from_url")).alias("u"), page_key(F.col("to_url")).alias("v"))
     groups = connected_components(ends)
     targets = edges.select(F.col("to_url").alias("t")).select(
-        page_key(F.col("t")).alias("_page"), matching_rule(host_of(F.col("t")), path_of(F.col("t")), rules).alias("_fit")
+        page_key(F.col("t")).alias(page), matching_rule(host_of(F.col("t")), path_of(F.col("t")), rules).alias(fit)
     )
     opinions = (
-        judged.select("_page", "_fit")
+        judged.select(page, fit)
         .unionByName(targets)
-        .where("_page IS NOT NULL AND _fit IS NOT NULL")
-        .groupBy("_page")
-        .agg(F.min("_fit.verdict").alias("_says"))
+        .where(F.col(page).isNotNull() & F.col(fit).isNotNull())
+        .groupBy(page)
+        .agg(F.min(f"{fit}.verdict").alias(says))
     )
     # "allow" sorts before "block", so the smallest verdict of a group is its decision.
-    member = F.coalesce("component", "_page").alias("_group")
-    by_page = groups.withColumnRenamed("node", "_page")
-    decided = opinions.join(by_page, "_page", "left").groupBy(member).agg(F.min("_says").alias("_says"))
-    pages = judged.select("_page").where("_page IS NOT NULL AND _fit IS NULL").distinct()
-    inherited = pages.join(by_page, "_page", "left").select("_page", member).join(decided, "_group").select("_page", "_says")
-
-    own, alias = F.col("_fit.verdict"), F.col("_says")
-    return judged.join(inherited, "_page", "left").select(
+    member = F.coalesce("component", page).alias("_group")
+    by_page = groups.withColumnRenamed("node", page)
+    decided = opinions.join(by_page, page, "left").groupBy(member).agg(F.min(says).alias(says))
+    pages = judged.select(page).where(F.col(page).isNotNull() & F.col(fit).isNull()).distinct()
+    inherited = pages.join(by_page, page, "left").select(page, member).join(decided, "_group").select(page, says)
+
+    own, alias = F.col(f"{fit}.verdict"), F.col(says)
+    return judged.join(inherited, page, "left").select(
         *(F.col(f"`{c}`") for c in urls.columns if c not in added),
         "host",
         "path",
-        F.col("_fit.rule").alias("rule"),
+        F.col(f"{fit}.rule").alias("rule"),
         F.coalesce(own, alias, F.lit(ALLOW)).alias("verdict"),
         F.when(own.isNotNull(), "rule").when(alias.isNotNull(), "alias").otherwise("default").alias("decided_by"),
     )

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from tallyframe.llm import bpe, language_model, neighbours, quality, token_rollup, training_order
-from tallyframe.llm.decontamination import mark_leaks
+from tallyframe.llm.decontamination import BenchmarkIndex, mark_leaks
 from tallyframe.llm.jaccard_join import drop_near_duplicates, similar_groups
 from tallyframe.llm.licences import TEMPLATES, find_licences
 from tallyframe.llm.url_filter import Rule, judge_urls, link_edges
+from tallyframe.llm.words import text_slices
 
 DOCS = "doc_id long, text string, node string"
 
@@ -45,6 +48,15 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark, ranks, odd_texts):
     assert bpe.encode(df.limit(0), ranks).count() == 0
 
 
+def test_every_code_point_is_split_as_by_tiktoken(ranks):
+    theirs = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = "".join(f"a{chr(p)}1" for p in range(0x32000) if not 0xD800 <= p < 0xE000)
+    points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+    starts = bpe.split_pieces(points, np.array([0])).tolist()
+    pieces = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
+    assert [i for piece in pieces for i in theirs.encode_ordinary(piece)] == theirs.encode_ordinary(text)
+
+
 def test_merges_of_lower_rank_come_first():
     # Made-up ranks where merging "ab" opens a merge of lower rank.
     ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"ab": 257, b"ca": 258}
@@ -113,6 +125,48 @@ def test_leaks_are_found_in_place_and_clean_texts_left(spark):
     assert leaks == {0: [(1, 40)], 1: [(3, 10)], 2: [(0, 0)], 3: [], 4: [], 5: [], 6: [], 7: []}
 
 
+def test_leaks_equal_a_comparison_of_all_stretches(spark):
+    rnd = random.Random(8)
+    items = [words(rnd, n, 40) for n in (5, 6, 9, 9, 15, 15, 15, 30, 30, 60)]
+    texts = [[w for item in items for w in item]]
+    for item in items * 3:
+        edited = list(item)
+        edited[rnd.choice((0, -1, len(item) // 2))] = "other"
+        texts.append(words(rnd, rnd.randrange(20), 40) + edited[rnd.randrange(2) :] + words(rnd, rnd.randrange(20), 40))
+
+    def shingles(w):
+        return Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4))
+
+    want = {}
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            theirs, size = shingles(item), min(len(item), len(text))
+            for start in range(len(text) - size + 1):
+                own = shingles(text[start : start + size])
+                similarity = (own & theirs).total() / (own | theirs).total()
+                if similarity >= 0.8 and similarity > want.get((t, i), (0,))[0]:
+                    want[t, i] = (similarity, start)
+    # "_found" is also a column of the input.
+    docs = spark.createDataFrame([(i, " ".join(t), "kept") for i, t in enumerate(texts)], "doc_id long, text string, _found string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    rows = mark_leaks(docs, bench).collect()
+    assert {(r.doc_id, x.item_id): (x.similarity, x.first_word) for r in rows for x in r.leaks} == want
+    assert {r._found for r in rows} == {"kept"}
+
+
+def test_a_text_made_of_benchmark_items_is_searched_in_bounded_memory():
+    rnd = random.Random(9)
+    items = [" ".join(words(rnd, 40)) for _ in range(600)]
+    index = BenchmarkIndex(pa.array(items), 0.8)
+    (_, _, data, offsets), = text_slices(pa.array([" ".join(items)]))
+    tracemalloc.start()
+    found = index.find(data, offsets)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {item: (similarity, start) for (_, item), (similarity, start, _) in found.items()} == {i: (1.0, 40 * i) for i in range(600)}
+    assert most < 200e6
+
+
 def test_leaks_with_distant_fingerprints_are_found(spark):
     item = words(random.Random(1), 24)
     edited = [*item[:-2], "other", "ending"]
@@ -138,6 +192,26 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert len(got) == 5 * 13 and hits >= 0.95 * len(got)
 
 
+def test_link_targets_are_resolved_against_their_page(spark):
+    base = "https://a.site/one/two/page?x#y"
+    cases = {
+        "http://b.site/q": "http://b.site/q", "//b.site/q?z=1": "https://b.site/q?z=1", "/q": "https://a.site/q",
+        "index.html": "https://a.site/one/two/index.html", "../q": "https://a.site/one/q", "./../../../q": "https://a.site/q",
+        "?z=1&amp;w=2": "https://a.site/one/two/page?z=1&w=2", "mailto:x": None,
+    }
+    rows = [(base, f'<link rel="canonical" href="{to}">') for to in cases] + [(None, '<link rel="canonical" href="/q">'), ("x", None)]
+    edges = link_edges(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(e.to_url for e in edges) == sorted(filter(None, cases.values()))
+    edges = link_edges(spark.createDataFrame([("http://a.site", '<link rel="canonical" href="b">')], "url string, html string")).collect()
+    assert [e.to_url for e in edges] == ["http://a.site/b"]
+
+
+def test_url_columns_with_private_names_stay(spark):
+    urls = spark.createDataFrame([("http://a.bad/x", 1, 2, 3), (None, 4, 5, 6)], "url string, _fit int, _page int, _says int")
+    judged = judge_urls(urls, spark.createDataFrame([], "from_url string, to_url string"), [Rule("bad", "/", "block")]).collect()
+    assert {(r._fit, r._page, r._says, r.verdict) for r in judged} == {(1, 2, 3, "block"), (4, 5, 6, "allow")}
+
+
 def test_aliases_take_decisions_over_links(spark):
     pages = [
         (1, "http://a.bad/x", None),
