@@ -69,7 +69,10 @@ def apply_batch(changes: DataFrame, path: str, batch: int) -> bool:
     key = ("doc_id", "tokenizer")
     row = F.struct("seq", F.coalesce("deleted", F.lit(False)).alias("deleted"), F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"), "source", "lang")
     new = changes.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "tokenizer").agg(F.max(row).alias("new"))
-    history = _read(spark, path, "state", _STATE)
+    # Only the history of changed documents is grouped; a small batch is sent to the history, not the other way round.
+    changed = new.select(F.col("doc_id").alias("changed_id"), F.col("tokenizer").alias("changed_tokenizer"))
+    is_changed = F.col("doc_id").eqNullSafe(F.col("changed_id")) & F.col("tokenizer").eqNullSafe(F.col("changed_tokenizer"))
+    history = _read(spark, path, "state", _STATE).join(changed, is_changed, "left_semi")
     old = history.groupBy(*key).agg(F.max(F.struct("batch", "live", "n_tokens", "source", "lang")).alias("old"))
     same = F.col("n.doc_id").eqNullSafe(F.col("o.doc_id")) & F.col("n.tokenizer").eqNullSafe(F.col("o.tokenizer"))
     pairs = new.alias("n").join(old.alias("o"), same, "left").select("n.doc_id", "n.tokenizer", "new", "old")
