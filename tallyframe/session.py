@@ -37,10 +37,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (local runs and tests) a fresh folder is made under the system temp dir.
+    (local runs and tests) a fresh folder is made under the system temp dir;
+    a cluster's executors could not share that, so there it is an error.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="tallyframe-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     sc = spark.sparkContext

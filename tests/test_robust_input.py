@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import age_years, parse_grouped_number, parse_integer, parse_money
 from tallyframe.operators import regression
 from tallyframe.plans import clusters, valuation
+from tallyframe.session import checkpoint_dir
 from tallyframe.sources import html, pages
 
 PAGE = "page_id long, competition_id int, source string, http_status int, html string"
@@ -36,6 +39,24 @@ def test_markup_the_parser_gives_up_on_keeps_what_came_before(monkeypatch):
     assert len(page.tables()) == 1 and page.problem == "made to fail"
 
 
+def test_sections_of_unknown_kind_hide_no_table():
+    # Made-up markup around and inside a table.
+    page = html.Page("<![foo[ x ]]>" + TABLE.replace("<td>y", "<![if y]><td>y") + TABLE)
+    assert page.problem is None and [len(html.rows(t)) for t in page.tables()] == [2, 2]
+    assert [c.text() for c in html.cells(html.rows(page.tables()[0])[1])] == ["x", "y"]
+
+
+def test_a_cell_spans_a_bounded_number_of_columns():
+    row = html.rows(html.Page("<table><tr><td colspan='1000000000'>x</td><td colspan='2'>y</td></tr></table>").tables()[0])[0]
+    assert html.expanded(row) == ["x"] * 1000 + ["y"] * 2
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    unset = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_dir(unset)
+
+
 @pytest.mark.parametrize(
     "parse, text, expected",
     [
