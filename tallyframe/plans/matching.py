@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def player_value_estimates(spark: SparkSession, root: str) -> DataFrame:
     season = cut_lineage(rollup.season_table(read_table(spark, root, "stat_lines"), 900))
     # Their number is bounded by the headers of the source tables.
     names = sorted(r[0] for r in season.select(F.explode(F.map_keys("stats"))).distinct().collect())
-    header = {n: F.lit(n.split(":", 1)[1].split("#")[0]) for n in names}
+    header = {n: F.lit(re.sub(r"#[0-9]+$", "", n.split(":", 1)[1])) for n in names}
     per_90 = [F.when(rollup.is_averaged(header[n]), F.col("stats")[n]).otherwise(F.col("stats")[n] * 90 / F.col("minutes")) for n in names]
     features = season.select(*key, "age", "minutes", "position", "teams", *(c.alias(f"stat_{i}") for i, c in enumerate(per_90)))
     numbers = ["age", "minutes", *(f"stat_{i}" for i in range(len(names)))]
