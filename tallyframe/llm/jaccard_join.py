@@ -1,25 +1,21 @@
 """Near-duplicate documents by the exact Jaccard similarity of their word shingles.
 
-A text's distinct shingles are hashed into blocks of 64 parity bits: each
-shingle flips one bit.  Two texts' parities differ in at most as many bits as
-they have shingles that only one of them holds, and in one size band a pair
-that is similar enough has fewer such shingles than there are blocks.  So one
-of its blocks is equal in both (pigeonhole), and joining on equal blocks finds
-every similar pair.
-
-1. Texts with equal blocks are joined into loose groups.  Where few texts share
-   a block, only pairs whose whole parities are near enough count; where many
-   do, no pairs are formed and all of them are taken together.
+All shingles have one order, from rare to common.  Two sets that are similar
+enough miss so few of each other's shingles that the first one they share
+stands near the beginning of both (prefix filtering).  So each set is looked up
+by its first shingles only, and every similar pair still meets.
+
+1. Sets that share one of these shingles are joined into loose groups.  Where
+   few sets share it, only pairs whose parities are near enough count; where
+   many do, no pairs are formed and all of them are taken together.
 2. Each loose group is cut into tiles of bounded size.  Every pair of tiles is
    one task, which compares parities first and shingle sets last, and returns
    only as many links as it takes to connect what is similar.
 3. Links are joined into components.
 
-Blocks that hold nothing but widespread passages would tie unrelated texts
-into one loose group.  So texts with enough other shingles are compared by
-those alone, which can only differ in fewer; the rest, such as members of a
-large group of copies, by all.  Which shingles count as common is read off a
-sample and changes the work, not the result.
+Which shingles count as common is read off a sample and changes the work, not
+the result: texts that hold a widespread passage meet in it only if they hold
+little else.
 
 Texts with equal shingle sets are one node throughout, so exact copies cost
 nothing after the first step.
@@ -30,10 +26,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,9 +47,8 @@ TILE_SHINGLES = 500_000
 MOST_BROADCAST_ROWS = 1_000_000
 #: Shingles that several of one in so many texts hold count as common; the most frequent ones if there are very many.
 COMMON_SAMPLE, COMMON_IN, MOST_COMMON = 8, 2, 2_000_000
-#: In blocks that up to this many texts share, each pair is looked at on its own.
-FEW_TEXTS = 40
-_LAYOUTS, _FEW_BLOCKS = 8, 16
+#: Of up to this many sets that share a shingle, each pair is looked at on its own.
+FEW_TEXTS = 100
 
 
 def _small(keys: DataFrame) -> DataFrame:
@@ -72,58 +68,37 @@ def _bands(sizes: np.ndarray, least: Fraction) -> Iterator[tuple[np.ndarray, np.
         yield band, np.where(inside, blocks, 0)
 
 
-def _parities(hashes: np.ndarray, firsts: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Parity blocks of each text's rising ``hashes`` in a row, and which of them hold any shingle."""
+def _parities(hashes: np.ndarray, firsts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Parity blocks of each text's rising ``hashes`` in a row."""
     begins = np.cumsum(blocks) - blocks
     counts = np.diff(firsts)
     own = np.repeat(blocks, counts)
     at = np.repeat(begins, counts) + (((hashes >> np.uint64(32)) * own.astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
     used = own > 0
     at, bits = at[used], np.uint64(1) << (hashes[used] & np.uint64(63))
-    out, filled = np.zeros(int(blocks.sum()), np.uint64), np.zeros(int(blocks.sum()), dtype=bool)
+    out = np.zeros(int(blocks.sum()), np.uint64)
     if len(at):
         new = np.flatnonzero(np.diff(at, prepend=-1))
         out[at[new]] = np.bitwise_xor.reduceat(bits, new)
-        filled[at[new]] = True
-    return out, filled
+    return out
 
 
-def _block_keys(hashes: np.ndarray, firsts: np.ndarray, least: Fraction, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of all texts' filled blocks and the text each belongs to.
-
-    Empty blocks are equal in unrelated texts, so they give no key; texts with
-    few blocks, where an empty one could be the only equal one, are dealt out
-    again by other hashes until no block is empty.
-    """
-    keys, owners = [], []
-    texts = np.arange(len(firsts) - 1)
-    # ``common`` is in order: looking hashes up takes less time and memory than np.isin, which sorts both.
-    rare = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes if len(common) else np.ones(len(hashes), dtype=bool)
-    rare_firsts = np.concatenate([[0], np.cumsum(rare)])[firsts]
-    for band, blocks in _bands(np.diff(firsts), least):
-        blocks = np.where(blocks > 1, blocks, 0)  # with one block only equal sets are similar
-        # Similar texts differ by fewer rare shingles than there are blocks, so both are in one of these cases.
-        by_rare, by_all = np.diff(rare_firsts) >= 2 * blocks, np.diff(rare_firsts) < 3 * blocks
-        for kind, chosen, all_hashes, all_firsts in ((0, by_rare, hashes[rare], rare_firsts), (1, by_all, hashes, firsts)):
-            own = np.where(chosen, blocks, 0)
-            now, now_firsts, rows = all_hashes, all_firsts, texts
-            for layout in range(_LAYOUTS):
-                parity, filled = _parities(now, now_firsts, own[rows])
-                owner = np.repeat(rows, own[rows])
-                place = np.arange(len(owner)) - np.repeat(np.cumsum(own[rows]) - own[rows], own[rows])
-                seed = ((band[owner] * 2 + kind) * _LAYOUTS + layout).astype(np.uint64) << np.uint64(32)
-                keys.append(mix(parity + mix(seed + place.astype(np.uint64)))[filled])
-                owners.append(owner[filled])
-                rows = np.unique(owner[~filled & (own[owner] <= _FEW_BLOCKS)])
-                if not len(rows):
-                    break
-                parts = [np.sort(mix(all_hashes[all_firsts[r] : all_firsts[r + 1]] + np.uint64(layout + 1))) for r in rows.tolist()]
-                now, now_firsts = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-    return np.concatenate(keys), np.concatenate(owners)
-
-
-def common_shingles(df: DataFrame, size: int, text: str = "text") -> np.ndarray:
-    """Hashes of shingles that at least COMMON_IN different texts of the sample share."""
+def _first_shingles(hashes: np.ndarray, firsts: np.ndarray, least: Fraction, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, in order, and each set's first one: as many as it may lack in a similar set, and one."""
+    counts = np.diff(firsts)
+    wanted = np.where(counts > 0, counts - -(-counts * least.numerator // least.denominator) + 1, 0)
+    row = np.repeat(np.arange(len(counts)), counts)
+    known, often = common
+    place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+    weight = np.where(known[place] == hashes, often[place], 0) if len(known) else np.zeros(len(hashes), np.int64)
+    # Hashes rise within a set, and a stable sort keeps that order among equally common ones.
+    order = np.argsort((row << 32) + weight, kind="stable")
+    chosen = np.arange(len(hashes)) - np.repeat(firsts[:-1], counts) < np.repeat(wanted, counts)
+    return hashes[order[chosen]], np.concatenate([[0], np.cumsum(wanted)])
+
+
+def common_shingles(df: DataFrame, size: int, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Rising hashes of shingles that at least COMMON_IN different texts of the sample share, and in how many each is."""
     ship_package(df.sparkSession)
     sample = df.select(text).where(F.pmod(F.xxhash64(text), F.lit(COMMON_SAMPLE)) == 0)
 
@@ -135,8 +110,12 @@ def common_shingles(df: DataFrame, size: int, text: str = "text") -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[np.repeat(new, np.diff(firsts))].view(np.int64))], names=["shingle"])
 
     counted = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_IN)
+    counted = stored(counted, "common")
     top = counted.orderBy(F.desc("count")).limit(MOST_COMMON) if counted.count() > MOST_COMMON else counted
-    return np.sort(top.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
+    found = top.toArrow()
+    hashes, often = found.column("shingle").to_numpy().view(np.uint64), found.column("count").to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], np.minimum(often[order], (1 << 32) - 1)
 
 
 def _sketch(hashes: np.ndarray) -> bytes:
@@ -147,7 +126,9 @@ def _sketch(hashes: np.ndarray) -> bytes:
 
 
 def _may_be_similar(sizes: tuple[int, int], sketches: tuple[bytes, bytes], least: Fraction) -> bool:
-    """Whether the parities of two sets allow a similarity of ``least``; the longer sketch is folded to the shorter."""
+    """Whether sizes and parities of two sets allow a similarity of ``least``; the longer sketch is folded to the shorter."""
+    if min(sizes) * least.denominator < max(sizes) * least.numerator:
+        return False
     a, b = (np.frombuffer(x, np.uint8) for x in sorted(sketches, key=len))
     while len(b) > len(a):
         b = b[: len(b) // 2] ^ b[len(b) // 2 :]
@@ -162,19 +143,13 @@ def _shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
     return hashes, firsts, mix(np.diff(total[firsts]) + np.diff(firsts).astype(np.uint64))
 
 
-def _lists(values: np.ndarray, owners: np.ndarray, rows: int) -> pa.Array:
-    order = np.argsort(owners, kind="stable")
-    bounds = np.searchsorted(owners[order], np.arange(rows + 1))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values[order].view(np.int64)))
-
-
 def add_shingle_set(
     df: DataFrame, size: int, text: str = "text", keys_for: Fraction | None = None, names: tuple[str, str] = ("n_shingles", "node")
 ) -> DataFrame:
     """Add the number of distinct shingles and a hash of their set (null if empty), called ``names``.
 
     With ``keys_for``, a least similarity, ``text`` is replaced by ``keys``:
-    the join keys of the set's parity blocks, and ``sketch``, parities of the
+    the rarest shingles of the set, in order, and ``sketch``, parities of the
     whole set; both are given once per input split for each set.
     """
     ship_package(df.sparkSession)
@@ -199,24 +174,54 @@ def add_shingle_set(
                     seen.update(nodes[new].tolist())
                     chosen = np.repeat(new, counts)
                     own_firsts = np.concatenate([[0], np.cumsum(np.where(new, counts, 0))])
-                    columns.append(_lists(*_block_keys(hashes[chosen], own_firsts, keys_for, shared.value), end - first))
+                    keys, bounds = _first_shingles(hashes[chosen], own_firsts, keys_for, shared.value)
+                    columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64))))
                     columns.append(pa.array([_sketch(hashes[firsts[r] : firsts[r + 1]]) if counts[r] and new[r] else None for r in range(end - first)], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return df.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("_text")).mapInArrow(read, schema)
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nodes that share a key, from rows of ``key``, ``node`` and ``before`` in order of key and node.
+
+    Up to FEW_TEXTS nodes give pairs; of more, each gives a pair with the
+    smallest, marked ``crowded``.  ``before`` is the node's key before this one
+    (0: none): where two nodes have the same, they have met there already.
+    """
+    held = np.zeros((3, 0), np.int64)
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.concatenate([[True], (np.diff(rows[:2]) != 0).any(axis=0)])]  # a set may come from several splits
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(rows[0])) + 1])
+        if batch is not None:
+            # The last key may go on; of a crowded one the first nodes are enough to go on from.
+            held = rows[:, starts[-1] :][:, : FEW_TEXTS + 1]
+            if held.shape[1] <= FEW_TEXTS:
+                rows, starts = rows[:, : starts[-1]], starts[:-1]
+        sizes = np.diff(np.append(starts, rows.shape[1]))
+        size, first = np.repeat(sizes, sizes), np.repeat(starts, sizes)
+        key, node, before = rows
+        crowd = np.flatnonzero((size > FEW_TEXTS) & (first != np.arange(len(key))))
+        low, high = [node[first[crowd]]], [node[crowd]]
+        for apart in range(1, min(FEW_TEXTS, int(sizes.max(initial=1)))):
+            new = (before[apart:] != before[:-apart]) | (before[apart:] == 0)
+            at = np.flatnonzero((key[apart:] == key[:-apart]) & (size[apart:] <= FEW_TEXTS) & new)
+            low.append(node[at])
+            high.append(node[at + apart])
+        lows, highs = np.concatenate(low), np.concatenate(high)
+        yield pa.RecordBatch.from_arrays([pa.array(lows), pa.array(highs), pa.array(np.arange(len(lows)) < len(crowd))], names=["low", "high", "crowded"])
+
+
 def _loose_groups(sets: DataFrame, least: Fraction) -> DataFrame:
     """``node`` and ``component`` of all nodes that may be similar to another, over any number of steps."""
-    keys = sets.where(F.size("keys") > 0).select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
-    shared = stored(shared.where("low <> high"), "blocks")
-    # Most shared blocks have two nodes; of the others the rest is looked up.
-    rest = stored(keys.join(_small(shared.where("n > 2").select("key", "low", "n")), "key"), "shared")
-    several = rest.where(F.col("n") <= FEW_TEXTS).groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
-    places = several.select("nodes", F.posexplode("nodes").alias("at", "low"))
-    pairs = places.select("low", F.explode(F.slice("nodes", F.col("at") + 2, F.lit(FEW_TEXTS))).alias("high"))
-    pairs = shared.where("n = 2").select("low", "high").unionByName(pairs).distinct()
+    keys = sets.where(F.size("keys") > 0).select("node", "keys", F.posexplode("keys").alias("at", "key"))
+    keys = keys.select("key", "node", F.when(F.col("at") > 0, F.get("keys", F.col("at") - 1)).otherwise(0).alias("before"))
+    met = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meetings, "low long, high long, crowded boolean")
+    met = stored(met.distinct(), "meetings")
+    pairs = met.where("NOT crowded").select("low", "high")
 
     sketches = sets.where("sketch IS NOT NULL").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     both = pairs.join(sketches.toDF("low", "n_low", "sketch_low"), "low").join(sketches.toDF("high", "n_high", "sketch_high"), "high")
@@ -227,8 +232,7 @@ def _loose_groups(sets: DataFrame, least: Fraction) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array([_may_be_similar((a, b), (x, y), least) for a, b, x, y in rows], pa.bool_()))
 
     likely = both.select("low", "high", "n_low", "n_high", "sketch_low", "sketch_high").mapInArrow(near, "low long, high long")
-    crowded = rest.where(F.col("n") > FEW_TEXTS).select("low", F.col("node").alias("high"))
-    return connected_components(likely.unionByName(crowded), "low", "high")
+    return connected_components(likely.unionByName(met.where("crowded").select("low", "high")), "low", "high")
 
 
 def _links(sets: list[np.ndarray], sides: np.ndarray, least: Fraction) -> Iterator[tuple[int, int]]:
@@ -248,7 +252,7 @@ def _links(sets: list[np.ndarray], sides: np.ndarray, least: Fraction) -> Iterat
         if width == 1 or len(rows) == 1:
             continue  # only equal sets could be similar
         firsts = np.concatenate([[0], np.cumsum(sizes[rows])])
-        parity = _parities(np.concatenate([sets[r] for r in rows]), firsts, blocks[rows])[0].reshape(len(rows), width)
+        parity = _parities(np.concatenate([sets[r] for r in rows]), firsts, blocks[rows]).reshape(len(rows), width)
         for k, row in enumerate(rows[:-1]):
             others = rows[k + 1 :]
             open_ = label[others] != label[row]
@@ -282,28 +286,30 @@ def similar_groups(df: DataFrame, size: int, least: Fraction, doc_id: str = "doc
     sets = stored(add_shingle_set(texts, size, keys_for=least), "sets")
     loose = stored(_loose_groups(sets, least), "groups")
 
-    nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.first("n_shingles").alias("n"))
+    # Of equal sets one text is read again.
+    nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.first("n_shingles").alias("n"), F.min(F.xxhash64("doc_id")).alias("id"))
     members = nodes.join(_small(loose), "node")
     weight = members.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("tiles"), F.sum("n").alias("all"))
-    tiled = members.join(weight, "component")
     bins = max(1, math.ceil((weight.where("tiles = 1").agg(F.sum("all")).first()[0] or 0) / TILE_SHINGLES))
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    tiled = tiled.select("node", "component", "tiles", own.alias("own"), other.alias("other"))
-    task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(bins)))
-    task = task.otherwise(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
-    side = (F.col("own") > F.col("other")).cast("int")
-    wanted = stored(tiled.select("node", "component", side.alias("side"), task.alias("task")), "tiles")
+
+    def place(other: Column) -> Column:
+        task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(bins)))
+        task = task.otherwise(F.xxhash64("component", F.least(own, other), F.greatest(own, other)))
+        return F.struct((own > other).cast("int").alias("side"), task.alias("task"))
+
+    places = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), place).alias("places")
+    wanted = stored(members.join(weight, "component").select("id", "node", "component", places), "tiles")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            for first, end, data, offsets in text_slices(batch.column(0)):
                 hashes, firsts, found = _shingle_sets(data, offsets, size)
-                rows = [r for r in np.unique(found, return_index=True)[1].tolist() if int(found[r]) not in seen]
-                seen.update(found[rows].tolist())
-                content = [hashes[firsts[r] : firsts[r + 1]].tobytes() for r in rows]
-                yield pa.RecordBatch.from_arrays([pa.array(found[rows].view(np.int64)), pa.array(content, pa.binary())], names=["node", "shingles"])
+                rows = batch.slice(first, end - first)
+                content = pa.array([hashes[a:b].tobytes() for a, b in pairwise(firsts.tolist())], pa.binary())
+                # Ids may repeat with other texts.
+                same = pa.array(found.view(np.int64) == rows.column(1).to_numpy())
+                yield pa.RecordBatch.from_arrays([*rows.columns[1:], content], names=["node", "component", "places", "shingles"]).filter(same)
 
     def compare(table: pa.Table) -> pa.Table:
         groups, nodes_, sides = (table.column(c).to_numpy() for c in ("component", "node", "side"))
@@ -318,9 +324,9 @@ def similar_groups(df: DataFrame, size: int, least: Fraction, doc_id: str = "doc
                 high.append(nodes_[rows[b]])
         return pa.table({"low": pa.array(low, pa.int64()), "high": pa.array(high, pa.int64())})
 
-    ids = sets.join(_small(loose), "node", "left_semi").select(F.xxhash64("doc_id").alias("id")).distinct()
-    marked = texts.select(F.xxhash64("doc_id").alias("id"), "text").join(_small(ids), "id", "left_semi")
-    rows = marked.select("text").mapInArrow(pick, "node long, shingles binary").join(_small(wanted), "node")
+    marked = texts.select(F.xxhash64("doc_id").alias("id"), "text").join(_small(wanted), "id").select("text", "node", "component", "places")
+    kinds = T.StructType([*marked.schema.fields[1:], T.StructField("shingles", T.BinaryType())])
+    rows = marked.mapInArrow(pick, kinds).select("node", "component", "shingles", F.inline("places"))
     links = stored(rows.groupBy("task").applyInArrow(compare, "low long, high long"), "links")
     found = connected_components(links, "low", "high")
     return sets.join(_small(found), "node", "left").select(

@@ -15,7 +15,7 @@ import tiktoken
 
 from tallyframe.llm import bpe, language_model, neighbours, quality, token_rollup, training_order
 from tallyframe.llm.decontamination import BenchmarkIndex, mark_leaks
-from tallyframe.llm.jaccard_join import drop_near_duplicates, similar_groups
+from tallyframe.llm.jaccard_join import FEW_TEXTS, add_shingle_set, drop_near_duplicates, similar_groups
 from tallyframe.llm.licences import TEMPLATES, find_licences
 from tallyframe.llm.url_filter import Rule, judge_urls, link_edges
 from tallyframe.llm.words import text_slices
@@ -108,6 +108,23 @@ def test_similar_groups_equal_brute_force(spark, size, least):
     assert all(n == 1 for i, n in found.items() if sets[i])
 
 
+def test_sets_are_looked_up_by_few_of_their_shingles(spark):
+    df = spark.createDataFrame([(0, " ".join(f"w{i}" for i in range(504)), "extra"), (1, "one", ""), (2, None, "")], DOCS)
+    rows = sorted(add_shingle_set(df.select("doc_id", "text"), 5, keys_for=Fraction(4, 5)).collect())
+    assert [(r.n_shingles, len(r["keys"])) for r in rows] == [(500, 101), (1, 1), (0, 0)]
+
+
+def test_large_groups_of_near_copies_stay_whole_and_apart(spark):
+    rnd = random.Random(4)
+    bases = [words(rnd, 60) for _ in range(2)]
+    texts = [" ".join([*base[:k % 60], f"new{k}", *base[k % 60 + 1 :]]) for base in bases for k in range(FEW_TEXTS + 20)]
+    texts += [" ".join(bases[0][:30] + words(rnd, 90)) for _ in range(5)]
+    rows = sorted(similar_groups(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS), 3, Fraction(4, 5)).collect())
+    _, label = brute_components(texts, 3, Fraction(4, 5))
+    ours = [r.component for r in rows]
+    assert [ours.index(x) for x in ours] == [label.index(x) for x in label]
+
+
 def test_leaks_are_found_in_place_and_clean_texts_left(spark):
     rnd = random.Random(1)
     items = [words(rnd, n) for n in (12, 30, 30, 55)]
