@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-
 import random
+import re
+
+import numpy as np
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -233,3 +234,14 @@ def test_spread_only_splits_narrow_inputs(spark, tmp_path):
     assert sorted(r.page_id for r in spread_out.collect()) == list(range(40))
     wide = spark.range(0, 40, numPartitions=cores * 2)
     assert spread(wide, "id") is wide
+
+
+def test_season_table_shuffles_raw_lines_once_and_nothing_else(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    rows = [r for i in range(60) for r in stats_line(i, f"p{i % 20}", "Reds", "500", "0.5", source=("stats", "misc")[i % 2], copies=2)]
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(path)
+    table = rollup.season_table(spark.read.parquet(path))
+    assert len(table.collect()) == 10
+    plan = table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = set(re.findall(r"Exchange (hashpartitioning.*)", plan))
+    assert len(shuffles) == 1 and "REPARTITION_BY_COL" in shuffles.pop()
