@@ -13,7 +13,8 @@ insert/delete distance behind the score:
   segment, so one segment appears unchanged in the left key, shifted by at
   most ``d`` positions;
 * left keys emit their substrings at those positions and lengths, and an
-  equi-join on (length, segment number, text) yields every candidate pair.
+  equi-join on a hash of (length, segment number, text) yields every
+  candidate pair.
 
 A pair's letters, counted with repeats, can differ in no more places than its
 edits.  Each key therefore carries 64 parity bits of its letters; pairs whose
@@ -56,15 +57,14 @@ def letter_bits(df: DataFrame, key: str, into: str) -> DataFrame:
 
 def _split_hot(probes: DataFrame, segments: DataFrame, keys_per_part: int) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``part``: right keys of a frequent segment are dealt into parts, and left keys ask each part."""
-    on = ["lr", "i", "seg"]
     parts = F.ceil(F.count("*") / keys_per_part).cast("int").alias("parts")
-    hot = segments.groupBy(*on).agg(parts).where("parts > 1").persist()
+    hot = segments.groupBy("segment").agg(parts).where("parts > 1").persist()
     if hot.count() <= _MOST_BROADCAST_ROWS:
         hot = F.broadcast(hot)
     own = F.pmod(F.xxhash64("_rkey"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
-    segments = segments.join(hot, on, "left").select(*segments.columns, own)
+    segments = segments.join(hot, "segment", "left").select(*segments.columns, own)
     every = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-    return probes.join(hot, on, "left").select(*probes.columns, every), segments
+    return probes.join(hot, "segment", "left").select(*probes.columns, every), segments
 
 
 def _max_edits(length: Column, threshold: int) -> Column:
@@ -87,34 +87,35 @@ def _segments_expr(length: str, edits: str) -> str:
 
 
 def right_segments(right: DataFrame, key: str, threshold: int, *carried: str) -> DataFrame:
-    """Explode each right key into its blocking segments: (key, carried, lr, i, seg)."""
+    """Explode each right key into its blocking segments: (key, carried, segment), the last a hash of length, number and text."""
     df = right.withColumn("_lr", F.length(key).cast("int")).filter(F.col("_lr") > 0)
     df = df.withColumn("_d", _max_edits(F.col("_lr"), threshold))
     segs = df.select(key, *carried, "_lr", F.explode(F.expr(_segments_expr("_lr", "_d"))).alias("s"))
-    return segs.select(
-        key,
-        *carried,
-        F.col("_lr").alias("lr"),
-        F.col("s.i").alias("i"),
-        F.expr(f"substring({key}, s.start + 1, s.size)").alias("seg"),
-    )
+    return segs.select(key, *carried, F.expr(f"xxhash64(_lr, s.i, substring({key}, s.start + 1, s.size))").alias("segment"))
 
 
 def left_probes(left: DataFrame, key: str, threshold: int, *carried: str) -> DataFrame:
-    """Every (lr, i, substring) a left key must offer to meet a right key of length lr."""
+    """Every segment a left key must offer to meet the right keys that are near enough.
+
+    Of the segments that edits leave whole, one has at most as many edits
+    before it as segments, and the same holds after it.  So segment ``i`` of
+    ``d + 1`` need only be looked for where it is shifted by at most ``i``
+    from the start and at most ``d - i`` from the end, and where both shifts
+    together are no more than the edits that the two lengths allow.
+    """
     lo_num, hi_num = threshold, 200 - threshold
     df = left.withColumn("_la", F.length(key).cast("int")).filter(F.col("_la") > 0)
     df = df.withColumn("_lo", F.ceil(F.col("_la") * F.lit(lo_num) / F.lit(hi_num)).cast("int"))
     df = df.withColumn("_hi", F.floor(F.col("_la") * F.lit(hi_num) / F.lit(lo_num)).cast("int"))
     by_length = df.select(key, *carried, "_la", F.explode(F.sequence("_lo", "_hi")).alias("lr"))
-    by_length = by_length.withColumn("_d", _max_edits(F.col("lr"), threshold))
-    segs = by_length.select(key, *carried, "_la", "lr", "_d", F.explode(F.expr(_segments_expr("lr", "_d"))).alias("s"))
-    first = F.greatest(F.lit(0), F.col("s.start") - F.col("_d"))
-    last = F.least(F.col("_la") - F.col("s.size"), F.col("s.start") + F.col("_d"))
-    probes = segs.filter(first <= last).select(
-        key, *carried, "lr", F.col("s.i").alias("i"), F.col("s.size").alias("_size"), F.explode(F.sequence(first, last)).alias("_q")
-    )
-    return probes.select(key, *carried, "lr", "i", F.expr(f"substring({key}, _q + 1, _size)").alias("seg")).distinct()
+    by_length = by_length.withColumn("_d", _max_edits(F.col("lr"), threshold)).withColumn("_longer", F.col("_la") - F.col("lr"))
+    by_length = by_length.withColumn("_edits", F.expr(f"(_la + lr) * {100 - threshold} div 100"))
+    segs = by_length.select("*", F.explode(F.expr(_segments_expr("lr", "_d"))).alias("s"))
+    first = F.expr("CAST(greatest(0, s.start + greatest(-s.i, _longer - (_d - s.i), -((_edits - _longer) div 2))) AS INT)")
+    last = F.expr("CAST(least(_la - s.size, s.start + least(s.i, _longer + (_d - s.i), (_edits + _longer) div 2)) AS INT)")
+    spans = segs.select(key, *carried, "lr", "s", first.alias("_first"), last.alias("_last")).filter("_first <= _last")
+    hashes = f"transform(sequence(_first, _last), q -> xxhash64(lr, s.i, substring({key}, q + 1, s.size)))"
+    return spans.select(key, *carried, F.explode(F.array_distinct(F.expr(hashes))).alias("segment"))
 
 
 def fuzzy_best_match(
@@ -147,7 +148,8 @@ def fuzzy_best_match(
     probes, segments = _split_hot(probes, segments, keys_per_part)
     total = F.length("_lkey") + F.length("_rkey")
     near = F.bit_count(F.col("_lbits").bitwiseXOR(F.col("_rbits"))) * 100 <= (100 - threshold) * total
-    pairs = probes.join(segments, ["lr", "i", "seg", "part"]).where(near).select("_lkey", "_rkey", "_rid").distinct()
+    # A few names make very many probes, which Spark cannot foresee and would broadcast.
+    pairs = probes.join(segments.hint("merge"), ["segment", "part"]).where(near).select("_lkey", "_rkey", "_rid").distinct()
     scored = pairs.withColumn("_lcs", key_lcs(F.col("_lkey"), F.col("_rkey")))
     scored = scored.filter(F.lit(200) * F.col("_lcs") >= F.lit(threshold) * total)
     scored = scored.withColumn("score", F.lit(200.0) * F.col("_lcs") / total)

@@ -40,6 +40,7 @@ def attach_values(spark: SparkSession, root: str, limit: int = 900) -> DataFrame
     left = season.select("competition_id", "season", "player_id", "player", "minutes").withColumn(
         "_lid", F.concat_ws("\u0001", F.col("competition_id").cast("string"), "season", "player_id")
     )
+    left = cut_lineage(left)  # read for the names and again for the result
     right = _listings(spark, root).filter(F.col("value").isNotNull())
     best = matching.fuzzy_best_match(left.select("_lid", "player"), "_lid", "player", right, "listing_id", "name", 90)
     out = left.join(best, "_lid", "left").join(right.select("listing_id", "value"), "listing_id", "left")

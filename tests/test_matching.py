@@ -101,3 +101,14 @@ def test_letter_bits_never_exceed_the_edits(spark):
     apart = F.bit_count(F.col("x").bitwiseXOR(F.col("y")))
     edits = F.length("a") + F.length("b") - 2 * key_lcs(F.col("a"), F.col("b"))
     assert df.where(apart > edits).count() == 0
+
+
+def test_probes_are_few_and_never_broadcast(spark):
+    left = spark.createDataFrame([(i, n) for i, n in enumerate(names(31, 200))], "row_no long, player string")
+    keys = left.select(token_sort_key(F.col("player")).alias("k"), F.length("player").alias("n")).where("n BETWEEN 15 AND 25").distinct()
+    assert matching.left_probes(keys, "k", 90).count() < 100 * keys.count()
+    out = matching.fuzzy_best_match(left, "row_no", "player", left.toDF("listing_id", "name"), "listing_id", "name")
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "segment" in line and "part" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
