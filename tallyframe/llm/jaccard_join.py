@@ -5,9 +5,11 @@ enough miss so few of each other's shingles that the first one they share
 stands near the beginning of both (prefix filtering).  So each set is looked up
 by its first shingles only, and every similar pair still meets.
 
-1. Sets that share one of these shingles are joined into loose groups.  Where
-   few sets share it, only pairs whose parities are near enough count; where
-   many do, no pairs are formed and all of them are taken together.
+1. Sets that share one of these shingles are joined into loose groups, if
+   their sizes, the shingle's places in both and a few parities allow them to
+   be similar.  That is seen where they meet, so other pairs are never stored.
+   Where few sets meet, larger parities are compared, too; where many do, only
+   as many pairs are formed as it takes to connect them.
 2. Each loose group is cut into tiles of bounded size.  Every pair of tiles is
    one task, which compares parities first and shingle sets last, and returns
    only as many links as it takes to connect what is similar.
@@ -49,6 +51,8 @@ MOST_BROADCAST_ROWS = 1_000_000
 COMMON_SAMPLE, COMMON_IN, MOST_COMMON = 8, 2, 2_000_000
 #: Of up to this many sets that share a shingle, each pair is looked at on its own.
 FEW_TEXTS = 100
+#: More sets than this that share a shingle are taken together without comparing them.
+MOST_TEXTS = 20_000
 
 
 def _small(keys: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def common_shingles(df: DataFrame, size: int, text: str = "text") -> tuple[np.nd
 
 def _sketch(hashes: np.ndarray) -> bytes:
     """Parity bits of one set, about as many as it has shingles, rounded up to a power of two."""
-    width = max(64, 1 << int(len(hashes) - 1).bit_length())
+    width = max(128, 1 << int(len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -182,44 +186,101 @@ def add_shingle_set(
     return df.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("_text")).mapInArrow(read, schema)
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Nodes that share a key, from rows of ``key``, ``node`` and ``before`` in order of key and node.
+def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per key of each set: key, node, the set's size with the key's place in it, and 128 parities."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        nodes, sizes = (batch.column(k).to_numpy() for k in (0, 1))
+        keys, counts = batch.column(2).flatten().to_numpy(), batch.column(2).value_lengths().to_numpy()
+        parities = np.array([np.bitwise_xor.reduce(np.frombuffer(s, np.int64).reshape(-1, 2)) for s in batch.column(3).to_pylist()])
+        place = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
+        columns = [keys, np.repeat(nodes, counts), (np.repeat(sizes, counts) << 32) + place, *np.repeat(parities, counts, axis=0).T]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "node", "place", "odd", "odder"])
+
+
+def _may_link(a: np.ndarray, b: np.ndarray, least: Fraction) -> np.ndarray:
+    """Whether sets that meet at the first shingle they share may be similar, from rows as ``_key_rows`` makes them.
 
-    Up to FEW_TEXTS nodes give pairs; of more, each gives a pair with the
-    smallest, marked ``crowded``.  ``before`` is the node's key before this one
-    (0: none): where two nodes have the same, they have met there already.
+    Neither set has the other's shingles before that one, and of those after
+    it the larger rest has some that the smaller lacks.
     """
-    held = np.zeros((3, 0), np.int64)
+    size_a, size_b, at_a, at_b = a[2] >> 32, b[2] >> 32, a[2] & 0xFFFFFFFF, b[2] & 0xFFFFFFFF
+    apart = at_a + at_b + np.abs(size_a - at_a - size_b + at_b)
+    odd = sum(np.bitwise_count((a[k] ^ b[k]).view(np.uint64)).astype(np.int64) for k in (3, 4))
+    apart = np.maximum(apart, odd)
+    return apart * (least.numerator + least.denominator) <= (size_a + size_b) * (least.denominator - least.numerator)
+
+
+def _ties(rows: np.ndarray, least: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes of pairs that may be similar, enough of them to connect all that are."""
+    left, reached = np.arange(rows.shape[1]), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        at = reached.pop()
+        near = _may_link(rows[:, at], rows[:, left], least)
+        new, left = left[near], left[~near]
+        reached.extend(new.tolist())
+        yield np.full(len(new), rows[1, at]), rows[1, new]
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.RecordBatch]:
+    """Nodes that share a key and may be similar, from rows of ``_key_rows`` in order of key and node.
+
+    Up to FEW_TEXTS nodes give all such pairs; of more, there are as many as
+    connect them, marked ``crowded``.  Of more than MOST_TEXTS each gives a
+    pair with the smallest, marked so, too.
+    """
+    held = np.zeros((5, 0), np.int64)
+    flood: np.ndarray | None = None  # the first row of a key with more than MOST_TEXTS nodes, while it goes on
     for batch in chain(batches, [None]):
         rows = held if batch is None else np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
         if not rows.shape[1]:
             continue
         rows = rows[:, np.concatenate([[True], (np.diff(rows[:2]) != 0).any(axis=0)])]  # a set may come from several splits
-        starts = np.concatenate([[0], np.flatnonzero(np.diff(rows[0])) + 1])
-        if batch is not None:
-            # The last key may go on; of a crowded one the first nodes are enough to go on from.
-            held = rows[:, starts[-1] :][:, : FEW_TEXTS + 1]
-            if held.shape[1] <= FEW_TEXTS:
-                rows, starts = rows[:, : starts[-1]], starts[:-1]
+        low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if flood is not None:
+            more = int(np.searchsorted(rows[0], flood[0], side="right"))
+            low.append(np.full(more, flood[1]))
+            high.append(rows[1, :more])
+            rows = rows[:, more:]
+        starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0, :1] - 1)) if rows.shape[1] else np.zeros(0, np.int64)
+        if len(starts):
+            flood = None
+            if batch is not None:  # the last key may go on
+                held, rows, starts = rows[:, starts[-1] :], rows[:, : starts[-1]], starts[:-1]
+                if held.shape[1] > MOST_TEXTS:
+                    flood = held[:, 0]
+                    low.append(np.full(held.shape[1] - 1, flood[1]))
+                    high.append(held[1, 1:])
+                    held = held[:, :0]
+        else:
+            held = rows
         sizes = np.diff(np.append(starts, rows.shape[1]))
-        size, first = np.repeat(sizes, sizes), np.repeat(starts, sizes)
-        key, node, before = rows
-        crowd = np.flatnonzero((size > FEW_TEXTS) & (first != np.arange(len(key))))
-        low, high = [node[first[crowd]]], [node[crowd]]
-        for apart in range(1, min(FEW_TEXTS, int(sizes.max(initial=1)))):
-            new = (before[apart:] != before[:-apart]) | (before[apart:] == 0)
-            at = np.flatnonzero((key[apart:] == key[:-apart]) & (size[apart:] <= FEW_TEXTS) & new)
-            low.append(node[at])
-            high.append(node[at + apart])
+        for start, size in zip(starts[sizes > FEW_TEXTS].tolist(), sizes[sizes > FEW_TEXTS].tolist()):
+            for a, b in _ties(rows[:, start : start + size], least):
+                low.append(a)
+                high.append(b)
+        crowded = sum(map(len, low))
+        rows = rows[:, np.repeat((sizes > 1) & (sizes <= FEW_TEXTS), sizes)]
+        for apart in range(1, min(FEW_TEXTS, rows.shape[1])):
+            at = np.flatnonzero(rows[0, apart:] == rows[0, :-apart])
+            if not len(at):
+                break
+            at = at[_may_link(rows[:, at], rows[:, at + apart], least)]
+            low.append(rows[1, at])
+            high.append(rows[1, at + apart])
         lows, highs = np.concatenate(low), np.concatenate(high)
-        yield pa.RecordBatch.from_arrays([pa.array(lows), pa.array(highs), pa.array(np.arange(len(lows)) < len(crowd))], names=["low", "high", "crowded"])
+        yield pa.RecordBatch.from_arrays([pa.array(lows), pa.array(highs), pa.array(np.arange(len(lows)) < crowded)], names=["low", "high", "crowded"])
 
 
 def _loose_groups(sets: DataFrame, least: Fraction) -> DataFrame:
     """``node`` and ``component`` of all nodes that may be similar to another, over any number of steps."""
-    keys = sets.where(F.size("keys") > 0).select("node", "keys", F.posexplode("keys").alias("at", "key"))
-    keys = keys.select("key", "node", F.when(F.col("at") > 0, F.get("keys", F.col("at") - 1)).otherwise(0).alias("before"))
-    met = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meetings, "low long, high long, crowded boolean")
+    keys = sets.where(F.size("keys") > 0).select("node", "n_shingles", "keys", "sketch")
+    keys = keys.mapInArrow(_key_rows, "key long, node long, place long, odd long, odder long")
+    met = keys.repartition("key").sortWithinPartitions("key", "node")
+    met = met.mapInArrow(lambda batches: _meetings(batches, least), "low long, high long, crowded boolean")
     met = stored(met.distinct(), "meetings")
     pairs = met.where("NOT crowded").select("low", "high")
 

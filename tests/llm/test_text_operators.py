@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from tallyframe.llm import bpe, language_model, neighbours, quality, token_rollup, training_order
+from tallyframe.llm import bpe, jaccard_join, language_model, neighbours, quality, token_rollup, training_order
 from tallyframe.llm.decontamination import BenchmarkIndex, mark_leaks
 from tallyframe.llm.jaccard_join import FEW_TEXTS, add_shingle_set, drop_near_duplicates, similar_groups
 from tallyframe.llm.licences import TEMPLATES, find_licences
@@ -125,6 +125,26 @@ def test_large_groups_of_near_copies_stay_whole_and_apart(spark):
     assert [ours.index(x) for x in ours] == [label.index(x) for x in label]
 
 
+@pytest.mark.parametrize("few, most", [(100, 20_000), (3, 20_000), (3, 10)])
+def test_meetings_keep_similar_sets_and_few_others(monkeypatch, few, most):
+    monkeypatch.setattr(jaccard_join, "FEW_TEXTS", few)
+    monkeypatch.setattr(jaccard_join, "MOST_TEXTS", most)
+    rng, least = np.random.default_rng(5), Fraction(9, 10)
+    sets = [np.sort(np.append(rng.integers(100, 1 << 62, n - 1), 7)) for n in rng.integers(80, 120, 60)]
+    sets += [np.sort(np.append(s[:-2], rng.integers(100, 1 << 62, 2))) for s in sets[:20]]
+    sketches = [jaccard_join._sketch(s.astype(np.uint64)) for s in sets]
+    keys = [s[: len(s) // 10 + 1] for s in sets]
+    columns = [pa.array(range(len(sets))), pa.array([len(s) for s in sets]), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches)]
+    (rows,) = jaccard_join._key_rows(iter([pa.RecordBatch.from_arrays(columns, names=["node", "n", "keys", "sketch"])]))
+    rows = rows.sort_by([("key", "ascending"), ("node", "ascending")])
+    batches = (rows.slice(at, 9) for at in range(0, len(rows), 9))
+    met = {(r["low"], r["high"]) for batch in jaccard_join._meetings(batches, least) for r in batch.to_pylist()}
+    if most > len(sets):
+        assert met == {(k, k + 60) for k in range(20)}  # though all of them share a shingle
+    else:
+        assert {(0, k) for k in range(1, len(sets))} <= met
+
+
 def test_leaks_are_found_in_place_and_clean_texts_left(spark):
     rnd = random.Random(1)
     items = [words(rnd, n) for n in (12, 30, 30, 55)]
