@@ -36,6 +36,13 @@ def test_number_headers(spark):
     assert df.select(lines.numbered_headers("headers")).first()[0] == ["Gls", "Ast", "Gls_2", "Gls_3", "", "_2"]
 
 
+def test_short_and_other_numbers_are_read_alike(spark):
+    texts = ["12", "0.34", "007", "1,234.5", " 8 ", "-3", "5.", ".5", "1e3", "1" * 16, "1" * 400, "12d", "NaN", "", "12\n", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string").orderBy("i")
+    found = [r[0] for r in df.select(rollup.number(F.col("t"))).collect()]
+    assert found == [12, 0.34, 7, 1234.5, 8, -3, 5, 0.5, 1000, float("1" * 16), None, None, None, None, 12, None]
+
+
 def test_consolidate_sums_and_unweighted_means_with_teams_in_order(spark):
     rows = stats_line(1, "a1", "Reds", "50", "1.8", row_ord=0) + stats_line(2, "a1", "Blues", "45", "0", row_ord=1)
     rows += stats_line(3, "a1", "Reds", "5", "N/a", row_ord=2)
